@@ -1,0 +1,36 @@
+"""Reference SQL for the reports, as an independent statement of what each returns.
+
+Each ``<query>.sql`` file beside the plan modules computes one query's
+rows in plain SQL over tables named like the sources, with the run
+parameters as ``{as_of}``, ``{internal_domain}`` and ``{url_prefix}``
+placeholders.  The test suite runs them in DuckDB and compares the rows
+with the Spark plans.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from pathlib import Path
+
+_HERE = Path(__file__).parent / "sql"
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def render(name: str, as_of, internal_domain: str = "", url_prefix: str = "", **extra) -> str:
+    """SQL of query ``name`` with its parameters filled in."""
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    text = (_HERE / f"{name}.sql").read_text()
+    params = {
+        "as_of": day.isoformat(),
+        "internal_domain": internal_domain.replace("'", "''"),
+        "url_prefix": url_prefix.replace("'", "''"),
+    }
+    params.update(extra)
+    return text.format(**params)
+
+
+def render_all(as_of, internal_domain: str = "", url_prefix: str = "") -> dict[str, str]:
+    return {name: render(name, as_of, internal_domain, url_prefix) for name in names()}
