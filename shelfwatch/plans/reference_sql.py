@@ -32,5 +32,38 @@ def render(name: str, as_of, internal_domain: str = "", url_prefix: str = "", **
     return text.format(**params)
 
 
+# Manifests count the rows of the reports they cover.
+WEEKLY_REPORTS = (
+    "flagged_listings",
+    "unlink_events",
+    "auto_link_audit_sample",
+    "brand_share_alerts",
+    "gained_stores",
+    "new_brand_states",
+    "new_brand_categories",
+    "new_store_alerts",
+)
+MANIFESTS = {
+    "report_manifest": WEEKLY_REPORTS,
+    "weekly_monitoring_batch": WEEKLY_REPORTS,
+    "review_extracts_job": ("flagged_listings", "unlink_events"),
+    "brand_monitoring_job": ("brand_share_alerts", "gained_stores"),
+    "new_brand_combos_job": ("new_brand_states", "new_brand_categories"),
+}
+
+
+def manifest_sql(reports, as_of, internal_domain: str = "", url_prefix: str = "") -> str:
+    """One row per report with its row count and whether it has rows."""
+    parts = [
+        f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS row_count, COUNT(*) > 0 AS has_rows\n"
+        f"FROM (\n{render(name, as_of, internal_domain, url_prefix)}\n) AS report_rows"
+        for name in reports
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 def render_all(as_of, internal_domain: str = "", url_prefix: str = "") -> dict[str, str]:
-    return {name: render(name, as_of, internal_domain, url_prefix) for name in names()}
+    out = {name: render(name, as_of, internal_domain, url_prefix) for name in names()}
+    for name, reports in MANIFESTS.items():
+        out[name] = manifest_sql(reports, as_of, internal_domain, url_prefix)
+    return out
