@@ -18,8 +18,8 @@ from . import settings
 from .jobs import weekly
 from .streaming import jobs as streaming
 from .plans import autolinks, brands, novelty, quality, reviews, sales, stored, stores
-from .session import shared_folder
-from .sinks.reports import read_report_csv, write_partitioned, write_report_csv
+from .session import materialize, shared_folder
+from .sinks.reports import read_report_csv, write_partitions, write_report_csv
 from .sources.remote import import_table
 from .sources.tables import Tables, declared_table_counts
 
@@ -189,7 +189,7 @@ def brand_share_alerts_backfill(spark, source, first=None, last=None, out_dir=No
     first_d, last_d = _backfill_range(spark, first, last)
     path = _out(spark, out_dir, "brand_share_alerts_backfill")
     result = brands.brand_share_alerts_backfill(t.daily_product_sales, t.dim_product, first_d, last_d)
-    write_partitioned(result, path, "week")
+    write_partitions(result, path, "week", brands.run_dates(first_d, last_d))
     stored = spark.read.parquet(path)
     return stored.where(stored.week.between(first_d, last_d)).select(*result.columns)
 
@@ -267,7 +267,7 @@ def new_store_alerts_backfill(spark, source, first=None, last=None, out_dir=None
     first_d, last_d = _backfill_range(spark, first, last)
     path = _out(spark, out_dir, "new_store_alerts_backfill")
     result = stores.new_store_alerts_backfill(t.stores, t.receipt_lines, t.shoppers, first_d, last_d)
-    write_partitioned(result, path, "run_date")
+    write_partitions(result, path, "run_date", brands.run_dates(first_d, last_d))
     stored = spark.read.parquet(path)
     return stored.where(stored.run_date.between(first_d, last_d)).select(*result.columns)
 
@@ -349,9 +349,9 @@ def receipt_line_quarantine(spark, source, batch=None, out_dir=None) -> DataFram
     checked = quality.validate_receipt_lines(t.receipt_lines, t.stores, t.dim_product)
     from pyspark.sql import functions as F
 
-    stamped = checked.withColumn("batch", F.lit(batch))
-    write_partitioned(stamped.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean", "batch")
-    write_partitioned(stamped.where(F.col("reason").isNotNull()), f"{root}/quarantine", "batch")
+    stamped = materialize(checked.withColumn("batch", F.lit(batch)))
+    write_partitions(stamped.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean", "batch", [batch])
+    write_partitions(stamped.where(F.col("reason").isNotNull()), f"{root}/quarantine", "batch", [batch])
     stored = spark.read.parquet(f"{root}/quarantine")
     return stored.where(F.col("batch") == batch).select(*checked.columns)
 
@@ -363,7 +363,7 @@ def listings_daily_snapshot(spark, source, as_of=None, out_dir=None) -> DataFram
     d = _date(spark, as_of)
     path = _out(spark, out_dir, "listings_snapshot")
     snap = quality.listings_daily_snapshot(Tables(spark, source).listings, d)
-    write_partitioned(snap, path, "snapshot_date")
+    write_partitions(snap, path, "snapshot_date", [d])
     stored = spark.read.parquet(path)
     return stored.where(F.col("snapshot_date") == F.lit(d)).select(*snap.columns)
 

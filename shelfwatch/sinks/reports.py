@@ -1,8 +1,7 @@
 """Report export as CSV, and manifests of what was exported.
 
-A report is written as one CSV file with a header row under a folder
-partitioned by run date, so rerunning a date replaces only that date's
-file (dynamic partition overwrite).  The dialect matches the files
+A report is written as one CSV file with a header row into the folder
+of its run date, so rerunning a date replaces only that date's file.  The dialect matches the files
 reviewers already open: comma separated, fields with commas, quotes or
 line breaks enclosed in double quotes with inner quotes doubled, NULL
 as an empty field, booleans as ``True``/``False`` and timestamps as
@@ -60,6 +59,11 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*[_as_text(f.name, f.dataType) for f in df.schema.fields])
 
 
+def report_path(folder: str, run_date: dt.date) -> str:
+    """The export folder of one run date: ``<folder>/run_date=<D>``."""
+    return f"{folder.rstrip('/')}/run_date={run_date.isoformat()}"
+
+
 def write_report_csv(
     df: DataFrame,
     folder: str,
@@ -68,26 +72,21 @@ def write_report_csv(
 ) -> None:
     """Write ``df`` as one CSV file with a header into ``folder/run_date=<D>/``.
 
-    An empty report still gets its header.  One task writes the file, so
-    this is for the weekly reports, whose size is bounded by a week of
-    activity; ordering is preserved by sorting inside that one partition.
+    The run date's folder belongs to that run's export: writing it again
+    replaces its file, and other dates are untouched.  An empty report
+    still gets its header.  One task writes the file, so this is for the
+    weekly reports, whose size is bounded by a week of activity; order is
+    kept by sorting inside that one partition.
     """
-    rendered = csv_ready(df).withColumn("run_date", F.lit(run_date.isoformat()))
-    single = rendered.repartition(1)
+    single = df.repartition(1)
     if order_by:
-        single = single.sortWithinPartitions(F.col("run_date"), *order_by)
-    (
-        single.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .options(**CSV_OPTIONS)
-        .csv(folder)
-    )
+        single = single.sortWithinPartitions(*order_by)
+    csv_ready(single).write.mode("overwrite").options(**CSV_OPTIONS).csv(report_path(folder, run_date))
 
 
 def read_report_csv(spark: SparkSession, folder: str, run_date: dt.date, schema: T.StructType) -> DataFrame:
     """Read an exported report back with the report's column types."""
-    path = f"{folder.rstrip('/')}/run_date={run_date.isoformat()}"
+    path = report_path(folder, run_date)
     text_schema = T.StructType(
         [
             T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BooleanType) else f.dataType, True)
@@ -106,7 +105,7 @@ def read_report_csv(spark: SparkSession, folder: str, run_date: dt.date, schema:
 
 def exported_row_count(spark: SparkSession, folder: str, run_date: dt.date) -> int:
     """Rows in an exported report file, counted from the file itself."""
-    path = f"{folder.rstrip('/')}/run_date={run_date.isoformat()}"
+    path = report_path(folder, run_date)
     return spark.read.options(**READ_OPTIONS).csv(path).count()
 
 
@@ -148,3 +147,23 @@ def write_partitioned(df: DataFrame, path: str, partition: str, fmt: str = "parq
         .format(fmt)
         .save(path)
     )
+
+
+def write_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:
+    """Replace the partitions ``column=<value>`` of ``path`` for every given value.
+
+    Unlike a dynamic overwrite, a value with no rows still replaces its
+    partition (with an empty file), so rerunning a date whose result became
+    empty leaves no stale rows.  ``df`` is checkpointed once so that each
+    partition is written from the same rows without recomputing them.
+    """
+    from ..session import materialize
+
+    stored = materialize(df) if len(values) > 1 else df
+    for value in values:
+        part = stored.where(F.col(column) == F.lit(value)).drop(column)
+        part.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={_partition_text(value)}")
+
+
+def _partition_text(value) -> str:
+    return value.isoformat() if isinstance(value, dt.date) else str(value)
