@@ -29,6 +29,7 @@ def spark():
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
+            "spark.sql.maxMetadataStringLength": "10000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
