@@ -52,30 +52,32 @@ def market_share(
 
 
 def period_change(
-    current: DataFrame,
-    prior: DataFrame,
+    labelled: DataFrame,
     keys: Sequence[str],
     measure: str = "market_share",
+    values: Sequence[str] = (),
+    period: str = "period",
+    current: str = "current",
+    prior: str = "prior",
 ) -> DataFrame:
-    """Pair the entities present in both periods and add ``<measure>_change``.
+    """Pair each entity's current and prior rows and add ``<measure>_change``.
 
-    Keys match NULL-safely, so a NULL market is a market of its own.
-    Columns of each side are prefixed ``current_`` and ``prior_``.
+    ``labelled`` holds at most one row per key and period, marked in the
+    ``period`` column.  Pairing is a conditional aggregation over the keys
+    (one shuffle, NULL keys grouped as values) rather than a self-join,
+    so the rows feeding both periods are computed once.  Only keys present
+    in both periods remain; columns are prefixed ``current_`` and ``prior_``.
     """
-    def prefixed(df: DataFrame, prefix: str) -> DataFrame:
-        return df.select(
-            *[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c).alias(prefix + c) for c in df.columns]
-        )
-
-    cur = prefixed(current, "current_")
-    pri = prefixed(prior, "prior_")
-    on = [cur[f"_k_{k}"].eqNullSafe(pri[f"_k_{k}"]) for k in keys]
-    joined = cur.join(pri, on, "inner")
-    return joined.select(
-        *[cur[f"_k_{k}"].alias(k) for k in keys],
-        *[c for c in cur.columns if not c.startswith("_k_")],
-        *[c for c in pri.columns if not c.startswith("_k_")],
-        (F.col(f"current_{measure}") - F.col(f"prior_{measure}")).alias(f"{measure}_change"),
+    wanted = list(dict.fromkeys([measure, *values]))
+    aggs = []
+    for label in (current, prior):
+        is_label = F.col(period) == F.lit(label)
+        aggs.append(F.max(is_label.cast("int")).alias(f"_has_{label}"))
+        aggs.extend(F.max(F.when(is_label, F.col(v))).alias(f"{label}_{v}") for v in wanted)
+    paired = labelled.groupBy(*keys).agg(*aggs)
+    paired = paired.where((F.col(f"_has_{current}") == 1) & (F.col(f"_has_{prior}") == 1))
+    return paired.drop(f"_has_{current}", f"_has_{prior}").withColumn(
+        f"{measure}_change", F.col(f"{current}_{measure}") - F.col(f"{prior}_{measure}")
     )
 
 

@@ -67,17 +67,22 @@ def brand_market_share_week(
     )
 
 
+SHARE_VALUES = ("total_sales", "total_quantity", "aip", "market_rank", "market_share")
+
+
 def weekly_shares(daily: DataFrame, dim_product: DataFrame, as_of: dt.date) -> DataFrame:
-    """Shares of the current and prior weeks, paired for brands present in both."""
+    """Shares of the current and prior weeks, paired for brands present in both.
+
+    One scan of the two weeks, labelled by period; shares and ranks are
+    computed per period and market, then the weeks are paired by key.
+    """
     cur, pri = current_week(as_of), prior_week(as_of)
     rows = daily.where(cur.union(pri).contains("sold_on", "date")).withColumn(
         "period",
         F.when(cur.contains("sold_on", "date"), F.lit("current")).otherwise(F.lit("prior")),
     )
     shares = _shares(_brand_facts(rows, dim_product, ["period"]), ["period"])
-    current = shares.where(F.col("period") == "current").drop("period")
-    prior = shares.where(F.col("period") == "prior").drop("period")
-    return period_change(current, prior, TRIPLE, "market_share")
+    return period_change(shares, TRIPLE, "market_share", SHARE_VALUES)
 
 
 def brand_share_change_all(daily: DataFrame, dim_product: DataFrame, as_of: dt.date) -> DataFrame:
@@ -110,11 +115,12 @@ def brand_share_alerts(
 ) -> DataFrame:
     """Brands whose market share moved sharply from the prior to the current week.
 
-    ``first_sale`` and ``last_sale`` span the whole history of the triple;
-    that full scan is restricted to the products of alerted brands.
+    ``first_sale`` and ``last_sale`` span the whole history of the triple,
+    from one full scan of three columns aggregated map-side; the alert rows
+    are computed once and joined to it.
     """
     alerts = _alert_rows(weekly_shares(daily, dim_product, as_of), tiers)
-    span = _triple_span(daily, dim_product, alerts)
+    span = _triple_span(daily, dim_product)
     return (
         alerts.join(span, list(TRIPLE), "inner")
         .select(
@@ -134,19 +140,29 @@ def brand_share_alerts(
     )
 
 
-def _triple_span(daily: DataFrame, dim_product: DataFrame, triples: DataFrame) -> DataFrame:
-    """First and last sale day of each given (state, category, brand), all history."""
-    wanted = triples.select(*TRIPLE).distinct()
-    products = dim_product.select("insights_product_key", "category", "brand").join(
-        wanted.select("category", "brand").distinct(), ["category", "brand"], "left_semi"
-    )
-    per_product = daily.join(products.select("insights_product_key"), "insights_product_key", "left_semi")
-    per_product = per_product.groupBy("state", "insights_product_key").agg(
+def alert_triples(
+    daily: DataFrame, dim_product: DataFrame, as_of: dt.date, tiers: Sequence[Tier] = DEFAULT_TIERS
+) -> DataFrame:
+    """The (state, category, brand) keys that alert for ``as_of``, without the history span.
+
+    Every alerted key has sales in the current week, so it always has a
+    span; follow-up reports that need only the keys skip the full-history scan.
+    """
+    return _alert_rows(weekly_shares(daily, dim_product, as_of), tiers).select(*TRIPLE)
+
+
+def _triple_span(daily: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """First and last sale day of every (state, category, brand), all history.
+
+    Days are reduced per (state, product) with ``min``/``max`` that combine
+    map-side, so the full-history scan ships one row per state and product
+    from each task; the result is bounded by states times products.
+    """
+    per_product = daily.groupBy("state", "insights_product_key").agg(
         F.min("sold_on").alias("first"), F.max("sold_on").alias("last")
     )
     return (
-        per_product.join(products, "insights_product_key", "inner")
-        .join(wanted, list(TRIPLE), "left_semi")
+        per_product.join(reportable_products(dim_product), "insights_product_key", "inner")
         .groupBy(*TRIPLE)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
@@ -288,10 +304,8 @@ def brand_share_alerts_backfill(
     )
     facts = _brand_facts(rows, dim_product, ["week", "period"])
     shares = _shares(facts, ["week", "period"])
-    current = shares.where(F.col("period") == "current").drop("period")
-    prior = shares.where(F.col("period") == "prior").drop("period")
     keys = ("week", *TRIPLE)
-    alerts = _alert_rows(period_change(current, prior, keys, "market_share"), tiers)
+    alerts = _alert_rows(period_change(shares, keys, "market_share", SHARE_VALUES), tiers)
 
     last_current = (
         rows.where(F.col("period") == "current")
@@ -301,7 +315,7 @@ def brand_share_alerts_backfill(
         .groupBy(*keys)
         .agg(F.max("last").alias("last_sale"))
     )
-    first_ever = _triple_span(daily, dim_product, alerts).select(*TRIPLE, F.col("first").alias("first_sale"))
+    first_ever = _triple_span(daily, dim_product).select(*TRIPLE, F.col("first").alias("first_sale"))
     return alerts.join(last_current, list(keys), "inner").join(first_ever, list(TRIPLE), "inner").select(
         "week",
         "state",

@@ -137,14 +137,14 @@ def brand_share_alerts(spark, source, as_of=None) -> DataFrame:
 def gained_stores(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
     d = _date(spark, as_of)
-    alerts = brands.brand_share_alerts(t.daily_product_sales, t.dim_product, d)
+    alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
     return brands.gained_stores(alerts, t.dim_product, t.receipt_lines, d)
 
 
 def lost_stores(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
     d = _date(spark, as_of)
-    alerts = brands.brand_share_alerts(t.daily_product_sales, t.dim_product, d)
+    alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
     return brands.lost_stores(alerts, t.dim_product, t.receipt_lines, d)
 
 

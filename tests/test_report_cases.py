@@ -423,3 +423,18 @@ def test_thresholds_are_strict(spark):
     assert stores.new_store_alerts(*tables, D).count() == 0
     lines[0] = _line(1, 1, 8, 2, delivery=1)
     assert stores.new_store_alerts(*_store_case(spark, lines, shoppers_rows), D).count() == 1
+
+
+def test_selling_day_mask_equals_distinct_days(spark):
+    from shelfwatch.operators.stores import store_activity
+
+    lines = [_line(1, 1, 7, 1, offset=-30), _line(1, 1, 7, 1, offset=-29), _line(2, 1, 7, 1, offset=-2),
+             _line(3, 1, 8, 1, offset=-2), _line(4, 2, 8, 1, offset=-15, state=None, company=None)]
+    shoppers_rows = [{"customer_key": 7, "gender": "M", "dob": d("1990-01-01")},
+                     {"customer_key": 8, "gender": None, "dob": d("1990-01-01")}]
+    _, lines_df, shoppers_df = _store_case(spark, lines, shoppers_rows)
+    masked = store_activity(lines_df, shoppers_df, count_sentinel=True, first_day=F.lit(_day(-30)))
+    counted = store_activity(lines_df, shoppers_df, count_sentinel=True)
+    assert sorted(map(tuple, masked.collect()), key=str) == sorted(map(tuple, counted.collect()), key=str)
+    by_store = {r.store_id: r for r in masked.collect()}
+    assert by_store[1].num_days == 3 and by_store[1].num_trxns == 3 and by_store[1].demographics_trxns == 3
