@@ -351,9 +351,7 @@ def brand_store_reach(receipt_lines: DataFrame, dim_product: DataFrame) -> DataF
     per_receipt = _reach_lines(receipt_lines, dim_product).groupBy(*keys, "store_id", "receipt_id").agg(
         F.sum(net_amount()).alias("net")
     )
-    per_store = per_receipt.groupBy(*keys, "store_id").agg(
-        F.count(F.lit(1)).alias("receipts"), F.sum("net").alias("net")
-    )
+    per_store = per_receipt.groupBy(*keys, "store_id").agg(F.sum("net").alias("net"))
     receipts = per_receipt.groupBy(*keys).agg(F.count_distinct("receipt_id").cast("bigint").alias("receipt_count"))
     stores = per_store.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("store_count"),

@@ -26,32 +26,49 @@ RELATIONS = (
 )
 
 
+def _relation_name(left, column, right, target) -> str:
+    return f"{left}.{column}->{right}.{target}"
+
+
 def join_coverage_audit(tables) -> DataFrame:
     """Per reference: rows checked, rows with a NULL key, and rows whose key has no partner.
 
-    ``tables`` maps table names to DataFrames.  Each left table is first
-    reduced to one row per key value with its row count, so the check
-    joins distinct keys, not rows; a hot key is one row.
+    ``tables`` maps table names to DataFrames.  Each referencing table is
+    scanned once: its key columns are unpivoted into (relation, key) pairs
+    and counted per pair, which combines map-side, so a hot key is one row
+    per task.  One join against the referenced keys of every relation then
+    finds the orphans.
     """
-    parts = []
+    by_left: dict[str, list[tuple[str, str]]] = {}
     for left, column, right, target in RELATIONS:
-        per_key = tables[left].groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        partners = tables[right].select(F.col(target).alias("k")).where(F.col("k").isNotNull()).distinct()
-        partners = partners.withColumn("found", F.lit(1))
-        checked = per_key.join(partners, "k", "left")
-        parts.append(
-            checked.agg(
-                F.coalesce(F.sum(F.when(F.col("k").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_checked"),
-                F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_null"),
-                F.coalesce(
-                    F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0)
-                ).cast("bigint").alias("rows_orphan"),
-            ).select(F.lit(f"{left}.{column}->{right}.{target}").alias("relation"), "*")
+        by_left.setdefault(left, []).append((_relation_name(left, column, right, target), column))
+    keyed = None
+    for left, rels in by_left.items():
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(name).alias("relation"), F.col(c).cast("bigint").alias("k")) for name, c in rels])
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        part = tables[left].select(pairs.alias("p")).select("p.relation", "p.k")
+        keyed = part if keyed is None else keyed.unionByName(part)
+    counts = keyed.groupBy("relation", "k").agg(F.count(F.lit(1)).alias("n"))
+
+    partners = None
+    for left, column, right, target in RELATIONS:
+        part = (
+            tables[right]
+            .select(F.lit(_relation_name(left, column, right, target)).alias("relation"), F.col(target).cast("bigint").alias("k"))
+            .where(F.col("k").isNotNull())
+        )
+        partners = part if partners is None else partners.unionByName(part)
+    partners = partners.distinct().withColumn("found", F.lit(1))
+
+    checked = counts.join(partners, ["relation", "k"], "left")
+    return checked.groupBy("relation").agg(
+        F.coalesce(F.sum(F.when(F.col("k").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_null"),
+        F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0))
+        .cast("bigint")
+        .alias("rows_orphan"),
+    )
 
 
 def staging_duplicate_audit(tables, names=tuple(SCHEMAS)) -> DataFrame:

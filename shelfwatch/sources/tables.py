@@ -12,13 +12,15 @@ Parquet scan keeps column pruning and filter pushdown.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schemas import SCHEMAS, TABLE_NAMES
+from ..functions.periods import Period
+from .schemas import FACT_TIME_COLUMNS, SCHEMAS, TABLE_NAMES
 
 
 class SchemaMismatch(ValueError):
@@ -82,11 +84,19 @@ def read_table(spark: SparkSession, source: "str | Source", name: str) -> DataFr
 
 
 class Tables:
-    """Lazily loaded, schema-conformed source tables: ``Tables(spark, src).listings``."""
+    """Lazily loaded, schema-conformed source tables: ``Tables(spark, src).listings``.
 
-    def __init__(self, spark: SparkSession, source: "str | Source"):
+    With ``known_through`` set to a date, the fact tables (receipt lines,
+    daily product sales, link events) show only rows up to the end of that
+    day, which replays what a run on that date saw.  Current-state tables
+    such as listings cannot be rewound this way; replay them from the
+    dated listing snapshots.
+    """
+
+    def __init__(self, spark: SparkSession, source: "str | Source", known_through: dt.date | None = None):
         self.spark = spark
         self.source = Source.parse(source)
+        self.known_through = known_through
         self._loaded: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -96,7 +106,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._loaded:
-            self._loaded[name] = read_table(self.spark, self.source, name)
+            df = read_table(self.spark, self.source, name)
+            column = FACT_TIME_COLUMNS.get(name)
+            if self.known_through is not None and column is not None:
+                end = self.known_through + dt.timedelta(days=1)
+                kind = "date" if isinstance(SCHEMAS[name][column].dataType, T.DateType) else "timestamp"
+                df = df.where(Period(None, end).contains(column, kind))
+            self._loaded[name] = df
         return self._loaded[name]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.plans import autolinks, brands, novelty, reviews, stores
 
-from .conftest import INTERNAL_DOMAIN, RUN_DATE, URL_PREFIX, d, make, ts
+from .conftest import INTERNAL_DOMAIN, RUN_DATE, URL_PREFIX, d, make
 
 D = RUN_DATE
 

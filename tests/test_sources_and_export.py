@@ -106,3 +106,14 @@ def test_sorted_export_keeps_order(spark, scratch):
     files = list((__import__("pathlib").Path(scratch) / "run_date=2025-01-13").glob("*.csv"))
     ids = [int(line.split(",")[4]) for line in files[0].read_text().splitlines()[1:]]
     assert ids == list(range(499, -1, -1))
+
+
+def test_replay_hides_facts_after_the_run_date(spark):
+    from shelfwatch.sources.tables import Tables
+
+    day = dt.date(2025, 1, 6)
+    t = Tables(spark, str(data_dir() / "sf0.01"), known_through=day)
+    assert t.daily_product_sales.where(f"sold_on > date'{day}'").count() == 0
+    assert t.receipt_lines.where(f"transaction_date_local >= timestamp_ntz'2025-01-07 00:00:00'").count() == 0
+    assert t.link_events.count() < Tables(spark, str(data_dir() / "sf0.01")).link_events.count()
+    assert t.listings.count() == Tables(spark, str(data_dir() / "sf0.01")).listings.count()

@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import novelty, reviews, stored, stores
