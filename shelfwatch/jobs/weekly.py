@@ -89,17 +89,22 @@ def brand_group(t: Tables, ex: Exporter, as_of) -> None:
 
 
 def novelty_group(t: Tables, ex: Exporter, as_of) -> None:
-    state_pairs, state_report = novelty.new_brand_combinations(
-        t.listings, t.products, t.dim_brand, t.stores, as_of, ["state", "brand"]
+    # The detected pairs are stored once; each export lists exactly them.
+    state_keys, category_keys = ["state", "brand"], ["category", "brand"]
+    state_pairs = materialize(
+        novelty.detect_new_pairs(t.listings, t.products, t.dim_brand, t.stores, as_of, state_keys)
     )
-    category_pairs, category_report = novelty.new_brand_combinations(
-        t.listings, t.products, t.dim_brand, t.stores, as_of, ["category", "brand"], list_without_store=True
+    category_pairs = materialize(
+        novelty.detect_new_pairs(t.listings, t.products, t.dim_brand, t.stores, as_of, category_keys)
+    )
+    ex.export(
+        "new_brand_states",
+        novelty.list_pair_listings(state_pairs, t.listings, t.products, t.dim_brand, t.stores, state_keys),
+    )
+    ex.export(
+        "new_brand_categories",
+        novelty.list_pair_listings(category_pairs, t.listings, t.products, t.dim_brand, None, category_keys),
     )
-    # The detected pairs are kept so the exported lists use exactly them.
-    materialize(state_pairs)
-    materialize(category_pairs)
-    ex.export("new_brand_states", state_report)
-    ex.export("new_brand_categories", category_report)
 
 
 def store_group(t: Tables, ex: Exporter, as_of) -> None:

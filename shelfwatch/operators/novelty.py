@@ -94,9 +94,9 @@ def list_members(
 ) -> DataFrame:
     """Attach to each group every ``member`` of its rows, ascending, joined by ``sep``.
 
-    Rows are first reduced to the detected groups by a semi join, so lists
-    are built only where they are reported.
+    ``groups`` holds one row per key.  Rows are joined to it first, which
+    keeps only the detected groups and carries their columns along, so
+    lists are built only where they are reported and ``groups`` is used once.
     """
-    selected = rows.join(groups.select(*keys), list(keys), "left_semi")
-    lists = selected.groupBy(*keys).agg(ordered_id_list(member, sep).alias(name))
-    return groups.join(lists, list(keys), "inner")
+    selected = rows.select(*keys, member).join(groups, list(keys), "inner")
+    return selected.groupBy(*groups.columns).agg(ordered_id_list(member, sep).alias(name))

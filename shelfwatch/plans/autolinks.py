@@ -65,22 +65,16 @@ def autolinker_unlink_rate(
     unlinks = link_events.where(F.col("action") == "Unlink").select(
         F.col("importedproductid").alias("imported_product_id"), "eventdatepst"
     )
-    undone = (
-        linked.join(unlinks, "imported_product_id", "inner")
-        .where(F.col("eventdatepst") >= F.col("link_date_filled"))
-        .select("imported_product_id")
-        .distinct()
-        .withColumn("undone", F.lit(1))
-    )
+    undoes = F.when(F.col("eventdatepst") >= F.col("link_date_filled"), F.lit(1)).otherwise(F.lit(0))
     per_listing = (
-        linked.join(undone, "imported_product_id", "left")
+        linked.join(unlinks, "imported_product_id", "left")
+        .groupBy("imported_product_id", "product_id")
+        .agg(F.max(undoes).alias("undone"))
         .join(products.select("product_id", "category"), "product_id", "left")
-        .groupBy("imported_product_id", "category")
-        .agg(F.max(F.coalesce("undone", F.lit(0))).alias("undone"))
     )
     return per_listing.groupBy("category").agg(
-        F.count_distinct("imported_product_id").cast("bigint").alias("autolinked"),
-        F.count_distinct(F.when(F.col("undone") == 1, F.col("imported_product_id"))).cast("bigint").alias("undone"),
+        F.count(F.lit(1)).cast("bigint").alias("autolinked"),
+        F.sum("undone").cast("bigint").alias("undone"),
     ).withColumn("undone_share", ratio("undone", "autolinked"))
 
 

@@ -344,20 +344,19 @@ def _reach_lines(receipt_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
 def brand_store_reach(receipt_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per week, state and brand: stores selling it, receipts and net sales.
 
-    Distinct stores and receipts are counted from one row per
-    (week, state, brand, store, receipt), so no line is expanded.
+    Lines are first combined per (week, state, brand, store, receipt),
+    keyed by receipt so a busy store spreads over many tasks; the exact
+    distinct store and receipt counts then run over those combined rows.
     """
     keys = ["week_start", "state", "brand"]
     per_receipt = _reach_lines(receipt_lines, dim_product).groupBy(*keys, "store_id", "receipt_id").agg(
         F.sum(net_amount()).alias("net")
     )
-    per_store = per_receipt.groupBy(*keys, "store_id").agg(F.sum("net").alias("net"))
-    receipts = per_receipt.groupBy(*keys).agg(F.count_distinct("receipt_id").cast("bigint").alias("receipt_count"))
-    stores = per_store.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("store_count"),
+    return per_receipt.groupBy(*keys).agg(
+        F.count_distinct("store_id").cast("bigint").alias("store_count"),
+        F.count_distinct("receipt_id").cast("bigint").alias("receipt_count"),
         F.sum("net").cast(SUM_MONEY).alias("net_sales"),
     )
-    return stores.join(receipts, keys, "inner").select(*keys, "store_count", "receipt_count", "net_sales")
 
 
 def approx_brand_store_reach(receipt_lines: DataFrame, dim_product: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -37,16 +37,38 @@ def catalog_linked(
     return rows
 
 
-def _new_pairs(
-    detection: DataFrame, keys: Sequence[str], as_of: dt.date
+def detect_new_pairs(
+    listings: DataFrame,
+    products: DataFrame,
+    dim_brand: DataFrame,
+    stores: DataFrame,
+    as_of: dt.date,
+    keys: Sequence[str],
 ) -> DataFrame:
-    return first_seen(
-        detection,
-        keys,
-        "link_date",
-        current_week(as_of).contains("link_dt"),
-        name="link_dt",
-    )
+    """Key combinations whose first link (over all history, known store) is since ``D-7``.
+
+    One row per key with ``link_dt``; old keys are never new, and keys whose
+    link dates are all NULL or with a NULL part drop.
+    """
+    detection = catalog_linked(listings, products, dim_brand, stores)
+    return first_seen(detection, keys, "link_date", current_week(as_of).contains("link_dt"), name="link_dt")
+
+
+def list_pair_listings(
+    pairs: DataFrame,
+    listings: DataFrame,
+    products: DataFrame,
+    dim_brand: DataFrame,
+    stores: DataFrame | None,
+    keys: Sequence[str],
+) -> DataFrame:
+    """Every linked listing id of each detected pair, ascending, as ``variations``.
+
+    With ``stores`` the listings need a known store; without, listings of
+    unknown stores are listed too.
+    """
+    members = catalog_linked(listings, products, dim_brand, stores)
+    return list_members(pairs, members, keys, "imported_product_id").select(*keys, "link_dt", "variations")
 
 
 def new_brand_combinations(
@@ -63,11 +85,9 @@ def new_brand_combinations(
     Detection always requires a known store.  With ``list_without_store``
     the id list also takes listings whose store is unknown.
     """
-    detection = catalog_linked(listings, products, dim_brand, stores)
-    pairs = _new_pairs(detection, keys, as_of)
-    members = catalog_linked(listings, products, dim_brand, None) if list_without_store else detection
-    report = list_members(pairs, members, keys, "imported_product_id")
-    return pairs, report.select(*keys, "link_dt", "variations")
+    pairs = detect_new_pairs(listings, products, dim_brand, stores, as_of, keys)
+    report = list_pair_listings(pairs, listings, products, dim_brand, None if list_without_store else stores, keys)
+    return pairs, report
 
 
 def new_brand_states(listings, products, dim_brand, stores, as_of: dt.date) -> DataFrame:

@@ -212,28 +212,18 @@ def unlink_rate_by_user(link_events: DataFrame, app_users: DataFrame, as_of: dt.
 
 
 def unlinks_by_source_week(link_events: DataFrame) -> DataFrame:
-    """Weekly unlinks per source, with distinct listings and users involved."""
+    """Weekly unlinks per source, with distinct listings and users involved.
+
+    One aggregate: Spark removes duplicate (key, listing) and (key, user)
+    pairs within each task before the shuffle, which is keyed by the
+    counted value, so the service account's events spread over many tasks.
+    """
     unlinks = link_events.where(F.col("action") == UNLINK).withColumn("week_start", week_start("eventdatepst"))
-    keys = ["week_start", "unlinksource"]
-    events = unlinks.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("unlink_events"))
-    listings = (
-        unlinks.select(*keys, "importedproductid").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("listings"))
-    )
-    users = (
-        unlinks.where(F.col("userid").isNotNull()).select(*keys, "userid").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("users"))
+    return unlinks.groupBy("week_start", "unlinksource").agg(
+        F.count(F.lit(1)).cast("bigint").alias("unlink_events"),
+        F.count_distinct("importedproductid").cast("bigint").alias("listings"),
+        F.count_distinct("userid").cast("bigint").alias("users"),
     )
-    out = _join_null_safe(events, listings, keys)
-    out = _join_null_safe(out, users, keys, how="left")
-    return out.select(*keys, "unlink_events", "listings", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    on = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    joined = left.join(renamed, on, how)
-    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def listing_last_action(link_events: DataFrame) -> DataFrame:
