@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, as an independent statement of what each returns.
+"""Each exact query stated in plain SQL, independently of its Spark plan.
 
 Each ``<query>.sql`` file beside the plan modules computes one query's
 rows in plain SQL over tables named like the sources, with the run

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import SCHEMAS
 
-# Each reference between source tables: (table, column, referenced table, referenced column).
+# Each foreign key between source tables: (table, column, referenced table, referenced column).
 RELATIONS = (
     ("listings", "store_id", "stores", "store_id"),
     ("listings", "product_id", "products", "product_id"),
@@ -31,7 +31,7 @@ def _relation_name(left, column, right, target) -> str:
 
 
 def join_coverage_audit(tables) -> DataFrame:
-    """Per reference: rows checked, rows with a NULL key, and rows whose key has no partner.
+    """Per foreign key: rows checked, rows with a NULL key, and rows whose key has no partner.
 
     ``tables`` maps table names to DataFrames.  Each referencing table is
     scanned once: its key columns are unpivoted into (relation, key) pairs
