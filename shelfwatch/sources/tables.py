@@ -48,7 +48,24 @@ class Source:
         if self.database is not None:
             qualified = f"{self.database}.{name}" if self.database else name
             return spark.read.table(qualified)
-        return spark.read.parquet(f"{self.folder}/{self.pattern.format(name=name)}")
+        path = f"{self.folder}/{self.pattern.format(name=name)}"
+        schema = _FILE_SCHEMAS.get(path)
+        if schema is None:
+            df = spark.read.parquet(path)
+            _FILE_SCHEMAS[path] = df.schema
+            return df
+        return spark.read.schema(schema).parquet(path)
+
+
+# File schemas already read in this process, by path.  Reading a table again
+# then skips the footer read; declared-schema checks still run against the
+# file's own schema.  A process that must see a changed file schema calls
+# forget_file_schemas().
+_FILE_SCHEMAS: dict[str, T.StructType] = {}
+
+
+def forget_file_schemas() -> None:
+    _FILE_SCHEMAS.clear()
 
 
 def _checked_cast(column: Column, target: T.DataType, where: str) -> Column:
@@ -62,6 +79,8 @@ def _checked_cast(column: Column, target: T.DataType, where: str) -> Column:
 def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Select the declared columns of table ``name`` with their declared types."""
     schema = schema or SCHEMAS[name]
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = {f.name.lower(): f for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
