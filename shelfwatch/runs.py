@@ -11,6 +11,7 @@ the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +29,16 @@ def _date(spark, as_of) -> dt.date:
     return settings.run_date(spark, as_of)
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return (out_dir or f"{shared_folder(spark)}/shelfwatch/{name}").rstrip("/")
+def _source_key(source) -> str:
+    """A short stable name for a source, so default outputs of different sources never mix."""
+    return hashlib.sha1(str(source).rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str, source=None) -> str:
+    """``out_dir``, or a folder for ``name`` under the shared folder, per source."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    return f"{shared_folder(spark)}/shelfwatch/{_source_key(source)}/{name}"
 
 
 # Review extracts -------------------------------------------------------------
@@ -187,7 +196,7 @@ def brand_share_alerts_backfill(spark, source, first=None, last=None, out_dir=No
     """
     t = Tables(spark, source)
     first_d, last_d = _backfill_range(spark, first, last)
-    path = _out(spark, out_dir, "brand_share_alerts_backfill")
+    path = _out(spark, out_dir, "brand_share_alerts_backfill", source)
     result = brands.brand_share_alerts_backfill(t.daily_product_sales, t.dim_product, first_d, last_d)
     write_partitions(result, path, "week", brands.run_dates(first_d, last_d))
     stored = spark.read.parquet(path)
@@ -265,7 +274,7 @@ def new_store_alerts_backfill(spark, source, first=None, last=None, out_dir=None
     """New store alerts for weekly run dates ``first..last``, written partitioned by run date."""
     t = Tables(spark, source)
     first_d, last_d = _backfill_range(spark, first, last)
-    path = _out(spark, out_dir, "new_store_alerts_backfill")
+    path = _out(spark, out_dir, "new_store_alerts_backfill", source)
     result = stores.new_store_alerts_backfill(t.stores, t.receipt_lines, t.shoppers, first_d, last_d)
     write_partitions(result, path, "run_date", brands.run_dates(first_d, last_d))
     stored = spark.read.parquet(path)
@@ -345,7 +354,7 @@ def receipt_line_quarantine(spark, source, batch=None, out_dir=None) -> DataFram
     """
     t = Tables(spark, source)
     batch = str(batch or _date(spark, None).isoformat())
-    root = _out(spark, out_dir, "receipt_line_validation")
+    root = _out(spark, out_dir, "receipt_line_validation", source)
     checked = quality.validate_receipt_lines(t.receipt_lines, t.stores, t.dim_product)
     from pyspark.sql import functions as F
 
@@ -361,7 +370,7 @@ def listings_daily_snapshot(spark, source, as_of=None, out_dir=None) -> DataFram
     from pyspark.sql import functions as F
 
     d = _date(spark, as_of)
-    path = _out(spark, out_dir, "listings_snapshot")
+    path = _out(spark, out_dir, "listings_snapshot", source)
     snap = quality.listings_daily_snapshot(Tables(spark, source).listings, d)
     write_partitions(snap, path, "snapshot_date", [d])
     stored = spark.read.parquet(path)
@@ -380,7 +389,7 @@ def weekly_monitoring_batch(spark, source, as_of=None, out_dir=None, internal_do
     return weekly.weekly_monitoring_batch(
         spark,
         Tables(spark, source),
-        _out(spark, out_dir, "exports"),
+        _out(spark, out_dir, "exports", source),
         _date(spark, as_of),
         settings.internal_domain(spark, internal_domain),
         settings.url_prefix(spark, url_prefix),
@@ -392,7 +401,7 @@ def review_extracts_job(spark, source, as_of=None, out_dir=None, internal_domain
     return weekly.review_extracts_job(
         spark,
         Tables(spark, source),
-        _out(spark, out_dir, "exports"),
+        _out(spark, out_dir, "exports", source),
         _date(spark, as_of),
         settings.internal_domain(spark, internal_domain),
         settings.url_prefix(spark, url_prefix),
@@ -400,11 +409,11 @@ def review_extracts_job(spark, source, as_of=None, out_dir=None, internal_domain
 
 
 def brand_monitoring_job(spark, source, as_of=None, out_dir=None):
-    return weekly.brand_monitoring_job(spark, Tables(spark, source), _out(spark, out_dir, "exports"), _date(spark, as_of))
+    return weekly.brand_monitoring_job(spark, Tables(spark, source), _out(spark, out_dir, "exports", source), _date(spark, as_of))
 
 
 def new_brand_combos_job(spark, source, as_of=None, out_dir=None):
-    return weekly.new_brand_combos_job(spark, Tables(spark, source), _out(spark, out_dir, "exports"), _date(spark, as_of))
+    return weekly.new_brand_combos_job(spark, Tables(spark, source), _out(spark, out_dir, "exports", source), _date(spark, as_of))
 
 
 def report_manifest(spark, source, as_of=None, internal_domain=None, url_prefix=None, n=None) -> DataFrame:
@@ -421,7 +430,7 @@ def report_csv_round_trip(spark, source, as_of=None, internal_domain=None, url_p
     """Export the flagged listings as one CSV file and read the rows back from it."""
     report = flagged_listings(spark, source, as_of, internal_domain, url_prefix)
     d = _date(spark, as_of)
-    folder = _out(spark, out_dir, "round_trip") + "/flagged_listings"
+    folder = _out(spark, out_dir, "round_trip", source) + "/flagged_listings"
     write_report_csv(report, folder, d, weekly.report_order("flagged_listings"))
     return read_report_csv(spark, folder, d, report.schema)
 
@@ -429,14 +438,14 @@ def report_csv_round_trip(spark, source, as_of=None, internal_domain=None, url_p
 # Stored tables and streams -------------------------------------------------------
 
 
-def _state(spark, out_dir, name) -> str:
-    return _out(spark, out_dir, f"state/{name}")
+def _state(spark, out_dir, name, source) -> str:
+    return _out(spark, out_dir, f"state/{name}", source)
 
 
 def brand_state_first_link_merge(spark, source, batch_id="full", out_dir=None) -> DataFrame:
     """Merge the current listings, as one batch, into the stored first link dates; return the table."""
     t = Tables(spark, source)
-    path = _state(spark, out_dir, "brand_state_first_link")
+    path = _state(spark, out_dir, "brand_state_first_link", source)
     stored.merge_first_links(t.listings, t.products, t.dim_brand, t.stores, path, batch_id)
     return stored.first_links(spark, path)
 
@@ -444,14 +453,14 @@ def brand_state_first_link_merge(spark, source, batch_id="full", out_dir=None) -
 def brand_activity_span_merge(spark, source, batch_id="full", out_dir=None) -> DataFrame:
     """Merge the daily product sales, as one batch, into the stored sale spans; return the table."""
     t = Tables(spark, source)
-    path = _state(spark, out_dir, "brand_activity_span")
+    path = _state(spark, out_dir, "brand_activity_span", source)
     stored.merge_activity_span(t.daily_product_sales, t.dim_product, path, batch_id)
     return stored.activity_spans(spark, path)
 
 
 def listing_link_state_merge(spark, source, batch_id="full", out_dir=None) -> DataFrame:
     """Merge the link events, as one batch, into the stored latest event per listing; return the table."""
-    path = _state(spark, out_dir, "listing_link_state")
+    path = _state(spark, out_dir, "listing_link_state", source)
     stored.merge_link_state(Tables(spark, source).link_events, path, batch_id)
     return stored.link_states(spark, path)
 
@@ -467,7 +476,7 @@ def _stream_folder(source) -> str:
 
 def unlink_stream_daily_counts(spark, source, out_dir=None) -> DataFrame:
     """Process the link event files available in ``source`` and return the running counts."""
-    root = _state(spark, out_dir, "unlink_daily_counts")
+    root = _state(spark, out_dir, "unlink_daily_counts", source)
     events = streaming.read_stream(spark, _stream_folder(source), "link_events")
     streaming.start_unlink_daily_counts(events, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return streaming.unlink_daily_counts(spark, f"{root}/sink")
@@ -475,21 +484,27 @@ def unlink_stream_daily_counts(spark, source, out_dir=None) -> DataFrame:
 
 def store_daily_sales_stream(spark, source, out_dir=None) -> DataFrame:
     """Process the receipt line files available in ``source``; return daily store sales."""
-    root = _state(spark, out_dir, "store_daily_sales")
+    root = _state(spark, out_dir, "store_daily_sales", source)
     lines = streaming.read_stream(spark, _stream_folder(source), "receipt_lines")
     streaming.start_store_daily_sales(lines, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return streaming.store_daily_sales_from_sink(spark, f"{root}/sink")
 
 
-def reviewer_work_sessions(spark, source, gap_minutes: float = 30) -> DataFrame:
-    """Work sessions of every user from the link event table."""
-    return streaming.reviewer_work_sessions(Tables(spark, source).link_events, gap_minutes)
+def reviewer_work_sessions(spark, source, gap_minutes: float = 30, out_dir=None) -> DataFrame:
+    """Process the link event files available in ``source`` into time-slot summaries; return sessions.
+
+    Progress is checkpointed, so a restart resumes and gives the same sessions.
+    """
+    root = _state(spark, out_dir, f"work_sessions_{int(gap_minutes * 60)}s", source)
+    events = streaming.read_stream(spark, _stream_folder(source), "link_events")
+    streaming.start_session_chunks(events, f"{root}/sink", f"{root}/checkpoint", gap_minutes).awaitTermination()
+    return streaming.sessions_from_sink(spark, f"{root}/sink", gap_minutes)
 
 
 def unlink_enrichment_stream(spark, source, out_dir=None) -> DataFrame:
     """Append enriched unlinks of the available link event files to a sink; return the sink."""
     t = Tables(spark, source)
-    root = _state(spark, out_dir, "unlink_enrichment")
+    root = _state(spark, out_dir, "unlink_enrichment", source)
     events = streaming.read_stream(spark, _stream_folder(source), "link_events")
     streaming.start_unlink_enrichment(
         events, t.listings, t.products, t.app_users, t.brands, t.stores, f"{root}/sink", f"{root}/checkpoint"

@@ -54,7 +54,6 @@ NO_WRITE = [
     "link_coverage_by_store",
     "join_coverage_audit",
     "staging_duplicate_audit",
-    "reviewer_work_sessions",
     "report_manifest",
 ]
 

@@ -185,3 +185,14 @@ def test_link_state_ignores_late_older_events(spark, tmp_path):
     got = _rows(stored.link_states(spark, path))
     want = _rows(reviews.listing_last_action(events).drop("event_count", "unlink_count"))
     assert got == want
+
+
+def test_default_stream_state_is_kept_per_source(spark):
+    from shelfwatch import runs
+
+    small = _rows(runs.unlink_stream_daily_counts(spark, str(data_dir() / "sf0.001")))
+    larger = _rows(runs.unlink_stream_daily_counts(spark, str(data_dir() / "sf0.01")))
+    again = _rows(runs.unlink_stream_daily_counts(spark, str(data_dir() / "sf0.01")))
+    table = Tables(spark, str(data_dir() / "sf0.01")).link_events
+    want = _rows(streaming.unlink_daily_counts.__globals__["_unlink_counts"](table))
+    assert larger == want and again == want and small != larger
