@@ -65,7 +65,7 @@ def _partial_writer(sink: str, build):
 # Unlink counts per day and source ------------------------------------------------
 
 
-def _unlink_counts(events: DataFrame) -> DataFrame:
+def count_unlinks_per_day(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("action") == UNLINK)
         .groupBy(calendar_date("eventdatepst").alias("event_date"), "unlinksource")
@@ -77,7 +77,7 @@ def start_unlink_daily_counts(
     events: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep per-batch unlink counts per (day, source) in ``sink`` as events arrive."""
-    return _run(events.writeStream.foreachBatch(_partial_writer(sink, _unlink_counts)), checkpoint, available_now)
+    return _run(events.writeStream.foreachBatch(_partial_writer(sink, count_unlinks_per_day)), checkpoint, available_now)
 
 
 def unlink_daily_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -194,5 +194,5 @@ def test_default_stream_state_is_kept_per_source(spark):
     larger = _rows(runs.unlink_stream_daily_counts(spark, str(data_dir() / "sf0.01")))
     again = _rows(runs.unlink_stream_daily_counts(spark, str(data_dir() / "sf0.01")))
     table = Tables(spark, str(data_dir() / "sf0.01")).link_events
-    want = _rows(streaming.unlink_daily_counts.__globals__["_unlink_counts"](table))
+    want = _rows(streaming.count_unlinks_per_day(table))
     assert larger == want and again == want and small != larger
