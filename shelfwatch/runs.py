@@ -477,7 +477,7 @@ def _stream_folder(source) -> str:
 def unlink_stream_daily_counts(spark, source, out_dir=None) -> DataFrame:
     """Process the link event files available in ``source`` and return the running counts."""
     root = _state(spark, out_dir, "unlink_daily_counts", source)
-    events = streaming.read_stream(spark, _stream_folder(source), "link_events")
+    events = streaming.read_table_stream(spark, _stream_folder(source), "link_events")
     streaming.start_unlink_daily_counts(events, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return streaming.unlink_daily_counts(spark, f"{root}/sink")
 
@@ -485,7 +485,7 @@ def unlink_stream_daily_counts(spark, source, out_dir=None) -> DataFrame:
 def store_daily_sales_stream(spark, source, out_dir=None) -> DataFrame:
     """Process the receipt line files available in ``source``; return daily store sales."""
     root = _state(spark, out_dir, "store_daily_sales", source)
-    lines = streaming.read_stream(spark, _stream_folder(source), "receipt_lines")
+    lines = streaming.read_table_stream(spark, _stream_folder(source), "receipt_lines")
     streaming.start_store_daily_sales(lines, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return streaming.store_daily_sales_from_sink(spark, f"{root}/sink")
 
@@ -496,7 +496,7 @@ def reviewer_work_sessions(spark, source, gap_minutes: float = 30, out_dir=None)
     Progress is checkpointed, so a restart resumes and gives the same sessions.
     """
     root = _state(spark, out_dir, f"work_sessions_{int(gap_minutes * 60)}s", source)
-    events = streaming.read_stream(spark, _stream_folder(source), "link_events")
+    events = streaming.read_table_stream(spark, _stream_folder(source), "link_events")
     streaming.start_session_chunks(events, f"{root}/sink", f"{root}/checkpoint", gap_minutes).awaitTermination()
     return streaming.sessions_from_sink(spark, f"{root}/sink", gap_minutes)
 
@@ -505,10 +505,12 @@ def unlink_enrichment_stream(spark, source, out_dir=None) -> DataFrame:
     """Append enriched unlinks of the available link event files to a sink; return the sink."""
     t = Tables(spark, source)
     root = _state(spark, out_dir, "unlink_enrichment", source)
-    events = streaming.read_stream(spark, _stream_folder(source), "link_events")
+    events = streaming.read_table_stream(spark, _stream_folder(source), "link_events")
     streaming.start_unlink_enrichment(
         events, t.listings, t.products, t.app_users, t.brands, t.stores, f"{root}/sink", f"{root}/checkpoint"
     ).awaitTermination()
-    from .plans.reviews import UNLINK_COLUMNS
+    from .sources.schemas import SCHEMAS
 
-    return spark.read.parquet(f"{root}/sink").select(*UNLINK_COLUMNS)
+    no_events = spark.createDataFrame([], SCHEMAS["link_events"])
+    schema = reviews.enrich_unlinks(no_events, t.listings, t.products, t.app_users, t.brands, t.stores).schema
+    return streaming.enriched_unlinks_from_sink(spark, f"{root}/sink", schema)

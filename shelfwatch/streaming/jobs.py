@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import SUM_MONEY, calendar_date, net_amount
@@ -37,18 +39,55 @@ def read_stream(
     """Stream the Parquet files of ``table`` landing in ``folder``.
 
     Files are matched by ``glob`` (default ``<table>*.parquet``), so one
-    folder can receive several tables.  The declared schema is imposed.
+    folder can receive several tables; with ``glob=""`` every file in the
+    folder belongs to the table.  The declared schema is imposed.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "false")
+    if glob != "":
+        reader = reader.option("pathGlobFilter", glob or f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return conform(reader.parquet(folder), table)
 
 
+def read_table_stream(
+    spark: SparkSession,
+    source_folder: str,
+    table: str,
+    pattern: str = "{name}.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream a source table, whichever way it is laid out in ``source_folder``.
+
+    A table stored as a directory of part files is streamed from that
+    directory (new part files arrive inside it); a table stored as single
+    files is streamed from the source folder, matching ``<table>*.parquet``.
+    The layout is told from the table's current files.
+    """
+    name = pattern.format(name=table)
+    path = f"{source_folder.rstrip('/')}/{name}"
+    files = spark.read.parquet(path).inputFiles()
+    if any(f"/{name}/" in f for f in files):
+        return read_stream(spark, path, table, glob="", max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, source_folder, table, max_files_per_trigger=max_files_per_trigger)
+
+
+def _sink_schema(spark: SparkSession, build, table: str) -> T.StructType:
+    """Schema of a per-batch partial: ``build`` applied to an empty batch, plus the batch id."""
+    empty = spark.createDataFrame([], SCHEMAS[table])
+    return build(empty).withColumn(BATCH, F.lit(0).cast("bigint")).schema
+
+
+def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows in ``sink``; empty (with ``schema``) before any batch produced output."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -57,7 +96,7 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def _partial_writer(sink: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned(build(batch).withColumn(BATCH, F.lit(int(batch_id))), sink, BATCH)
+        write_partitioned(build(batch).withColumn(BATCH, F.lit(int(batch_id)).cast("bigint")), sink, BATCH)
 
     return write
 
@@ -83,7 +122,7 @@ def start_unlink_daily_counts(
 def unlink_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Running unlink counts per (event_date, unlinksource) from the sink."""
     return (
-        spark.read.parquet(sink)
+        _read_sink(spark, sink, _sink_schema(spark, count_unlinks_per_day, "link_events"))
         .groupBy("event_date", "unlinksource")
         .agg(F.sum("unlink_events").cast("bigint").alias("unlink_events"))
     )
@@ -118,7 +157,7 @@ def start_store_daily_sales(
 
 def store_daily_sales_from_sink(spark: SparkSession, sink: str) -> DataFrame:
     per_receipt = (
-        spark.read.parquet(sink)
+        _read_sink(spark, sink, _sink_schema(spark, _receipt_partials, "receipt_lines"))
         .groupBy("store_id", "sale_date", "receipt_id")
         .agg(F.sum("net").alias("net"), F.sum("lines").alias("lines"))
     )
@@ -231,4 +270,10 @@ def start_session_chunks(
 
 
 def sessions_from_sink(spark: SparkSession, sink: str, gap_minutes: float = 30) -> DataFrame:
-    return sessions_from_chunks(spark.read.parquet(sink).drop(BATCH), gap_minutes)
+    schema = _sink_schema(spark, lambda batch: session_chunks(batch, gap_minutes), "link_events")
+    return sessions_from_chunks(_read_sink(spark, sink, schema).drop(BATCH), gap_minutes)
+
+
+def enriched_unlinks_from_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The enriched unlinks appended so far (empty before the first one)."""
+    return _read_sink(spark, sink, schema)

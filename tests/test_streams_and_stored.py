@@ -196,3 +196,20 @@ def test_default_stream_state_is_kept_per_source(spark):
     table = Tables(spark, str(data_dir() / "sf0.01")).link_events
     want = _rows(streaming.count_unlinks_per_day(table))
     assert larger == want and again == want and small != larger
+
+
+def test_streams_read_directory_tables_and_start_empty(spark, tmp_path):
+    from shelfwatch import runs
+
+    source = tmp_path / "tables"
+    events = Tables(spark, str(data_dir() / "sf0.01")).link_events
+    events.repartition(4).write.parquet(str(source / "link_events.parquet"))
+    got = _rows(runs.unlink_stream_daily_counts(spark, str(source), out_dir=str(tmp_path / "state")))
+    assert got == _rows(streaming.count_unlinks_per_day(events))
+
+    empty = tmp_path / "empty"
+    events.limit(0).write.parquet(str(empty / "link_events.parquet"))
+    counts = runs.unlink_stream_daily_counts(spark, str(empty), out_dir=str(tmp_path / "empty_state"))
+    assert counts.count() == 0 and counts.columns == ["event_date", "unlinksource", "unlink_events"]
+    sessions = runs.reviewer_work_sessions(spark, str(empty), out_dir=str(tmp_path / "empty_sessions"))
+    assert sessions.count() == 0
