@@ -19,6 +19,7 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import checked_broadcast
 from ..plans import autolinks, brands, novelty, reviews, stores
 from ..session import materialize
 from ..sinks.reports import exported_row_count, manifest, write_report_csv
@@ -85,7 +86,8 @@ def audit_group(t: Tables, ex: Exporter, as_of, n: int) -> None:
 def brand_group(t: Tables, ex: Exporter, as_of) -> None:
     alerts = materialize(brands.brand_share_alerts(t.daily_product_sales, t.dim_product, as_of))
     ex.export("brand_share_alerts", alerts)
-    ex.export("gained_stores", brands.gained_stores(alerts, t.dim_product, t.receipt_lines, as_of))
+    products = checked_broadcast(brands.alerted_products(alerts, t.dim_product))
+    ex.export("gained_stores", brands.gained_stores(alerts, t.dim_product, t.receipt_lines, as_of, products=products))
 
 
 def novelty_group(t: Tables, ex: Exporter, as_of) -> None:

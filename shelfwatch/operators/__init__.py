@@ -1,5 +1,5 @@
 """Reusable DataFrame operators the reports are composed of."""
 
-from . import audit, novelty, share, stores
+from . import audit, broadcast, novelty, share, stores
 
-__all__ = ["audit", "novelty", "share", "stores"]
+__all__ = ["audit", "broadcast", "novelty", "share", "stores"]

@@ -168,28 +168,38 @@ def _triple_span(daily: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
-def _alerted_lines(
-    alerts: DataFrame, dim_product: DataFrame, receipt_lines: DataFrame, as_of: dt.date
-) -> DataFrame:
-    """Sales lines of alerted brands in their alerted states, both weeks, with a period flag."""
+def alerted_products(alerts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """(state, brand, insights_product_key) for every product of an alerted brand in its alerted state.
+
+    Its size is bounded by the alerted triples times their products, far
+    below the sales it filters; callers may store and measure it with
+    :func:`~shelfwatch.operators.broadcast.checked_broadcast` so the sales
+    lines are joined without a shuffle.
+    """
     triples = alerts.select(*TRIPLE).distinct()
-    mapping = (
+    return (
         dim_product.select("insights_product_key", "category", "brand")
         .join(triples, ["category", "brand"], "inner")
         .select("state", "brand", "insights_product_key")
         .distinct()
     )
+
+
+def _alerted_lines(products: DataFrame, receipt_lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Sales lines of alerted brands in their alerted states, both weeks."""
     both = current_week(as_of).union(prior_week(as_of))
     lines = receipt_lines.where(
         (F.col("exclude_from_insights") != 1)
         & F.col("store_id").isNotNull()
         & both.contains("transaction_date_local")
     ).select("state", "insights_product_key", "store_id", "transaction_date_local", "base_price", "discount")
-    return lines.join(mapping, ["state", "insights_product_key"], "inner")
+    return lines.join(products, ["state", "insights_product_key"], "inner")
 
 
-def _store_comparison(alerts, dim_product, receipt_lines, as_of) -> DataFrame:
-    lines = _alerted_lines(alerts, dim_product, receipt_lines, as_of)
+def _store_comparison(alerts, dim_product, receipt_lines, as_of, products) -> DataFrame:
+    if products is None:
+        products = alerted_products(alerts, dim_product)
+    lines = _alerted_lines(products, receipt_lines, as_of)
     return compare_periods(
         lines,
         ["state", "brand", "store_id"],
@@ -200,22 +210,34 @@ def _store_comparison(alerts, dim_product, receipt_lines, as_of) -> DataFrame:
 
 
 def gained_stores(
-    alerts: DataFrame, dim_product: DataFrame, receipt_lines: DataFrame, as_of: dt.date
+    alerts: DataFrame,
+    dim_product: DataFrame,
+    receipt_lines: DataFrame,
+    as_of: dt.date,
+    products: DataFrame | None = None,
 ) -> DataFrame:
-    """Stores selling an alerted brand in its alerted state this week and not the prior week."""
+    """Stores selling an alerted brand in its alerted state this week and not the prior week.
+
+    ``products`` is :func:`alerted_products` of ``alerts``, when the caller
+    has already computed it.
+    """
     return (
-        gained_members(_store_comparison(alerts, dim_product, receipt_lines, as_of))
+        gained_members(_store_comparison(alerts, dim_product, receipt_lines, as_of, products))
         .select("state", "brand", "store_id", F.col("current_amount").alias("new_sales"))
         .orderBy("state", "brand")
     )
 
 
 def lost_stores(
-    alerts: DataFrame, dim_product: DataFrame, receipt_lines: DataFrame, as_of: dt.date
+    alerts: DataFrame,
+    dim_product: DataFrame,
+    receipt_lines: DataFrame,
+    as_of: dt.date,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Stores that sold an alerted brand in its alerted state in the prior week only."""
     return (
-        lost_members(_store_comparison(alerts, dim_product, receipt_lines, as_of))
+        lost_members(_store_comparison(alerts, dim_product, receipt_lines, as_of, products))
         .select("state", "brand", "store_id", F.col("prior_amount").alias("prior_sales"))
         .orderBy("state", "brand")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import settings
 from .jobs import weekly
+from .operators.broadcast import checked_broadcast
 from .streaming import jobs as streaming
 from .plans import autolinks, brands, novelty, quality, reviews, sales, stored, stores
 from .session import materialize, shared_folder
@@ -147,14 +148,16 @@ def gained_stores(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
     d = _date(spark, as_of)
     alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
-    return brands.gained_stores(alerts, t.dim_product, t.receipt_lines, d)
+    products = checked_broadcast(brands.alerted_products(alerts, t.dim_product))
+    return brands.gained_stores(alerts, t.dim_product, t.receipt_lines, d, products=products)
 
 
 def lost_stores(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
     d = _date(spark, as_of)
     alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
-    return brands.lost_stores(alerts, t.dim_product, t.receipt_lines, d)
+    products = checked_broadcast(brands.alerted_products(alerts, t.dim_product))
+    return brands.lost_stores(alerts, t.dim_product, t.receipt_lines, d, products=products)
 
 
 def brand_activity_span(spark, source) -> DataFrame:
