@@ -91,12 +91,12 @@ def brand_group(t: Tables, ex: Exporter, as_of) -> None:
 
 
 def novelty_group(t: Tables, ex: Exporter, as_of) -> None:
-    # The detected pairs are stored once; each export lists exactly them.
+    # The detected pairs are stored and measured once; each export lists exactly them.
     state_keys, category_keys = ["state", "brand"], ["category", "brand"]
-    state_pairs = materialize(
+    state_pairs = checked_broadcast(
         novelty.detect_new_pairs(t.listings, t.products, t.dim_brand, t.stores, as_of, state_keys)
     )
-    category_pairs = materialize(
+    category_pairs = checked_broadcast(
         novelty.detect_new_pairs(t.listings, t.products, t.dim_brand, t.stores, as_of, category_keys)
     )
     ex.export(

@@ -9,7 +9,7 @@ new in the last week.
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,39 +79,47 @@ def new_brand_combinations(
     as_of: dt.date,
     keys: Sequence[str],
     list_without_store: bool = False,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Detected new key combinations, and the report with their listing ids.
 
     Detection always requires a known store.  With ``list_without_store``
-    the id list also takes listings whose store is unknown.
+    the id list also takes listings whose store is unknown.  ``store``, if
+    given, is applied to the detected pairs before their listings are
+    gathered (for example :func:`~shelfwatch.operators.broadcast.checked_broadcast`,
+    so the few new pairs meet the listings without shuffling them).
     """
     pairs = detect_new_pairs(listings, products, dim_brand, stores, as_of, keys)
+    if store is not None:
+        pairs = store(pairs)
     report = list_pair_listings(pairs, listings, products, dim_brand, None if list_without_store else stores, keys)
     return pairs, report
 
 
-def new_brand_states(listings, products, dim_brand, stores, as_of: dt.date) -> DataFrame:
+def new_brand_states(listings, products, dim_brand, stores, as_of: dt.date, store=None) -> DataFrame:
     """Brands first linked in a state during the last week, with their listing ids."""
-    _, report = new_brand_combinations(listings, products, dim_brand, stores, as_of, ["state", "brand"])
+    _, report = new_brand_combinations(
+        listings, products, dim_brand, stores, as_of, ["state", "brand"], store=store
+    )
     return report.orderBy("state")
 
 
-def new_brand_categories(listings, products, dim_brand, stores, as_of: dt.date) -> DataFrame:
+def new_brand_categories(listings, products, dim_brand, stores, as_of: dt.date, store=None) -> DataFrame:
     """Brands first linked in a catalog category during the last week, with their listing ids.
 
     Detection needs a known store; the id list also names listings of
     the pair whose store is unknown.
     """
     _, report = new_brand_combinations(
-        listings, products, dim_brand, stores, as_of, ["category", "brand"], list_without_store=True
+        listings, products, dim_brand, stores, as_of, ["category", "brand"], list_without_store=True, store=store
     )
     return report.orderBy("category")
 
 
-def new_brand_state_category(listings, products, dim_brand, stores, as_of: dt.date) -> DataFrame:
+def new_brand_state_category(listings, products, dim_brand, stores, as_of: dt.date, store=None) -> DataFrame:
     """Brands first linked in a (state, category) during the last week, with listing ids."""
     _, report = new_brand_combinations(
-        listings, products, dim_brand, stores, as_of, ["state", "category", "brand"]
+        listings, products, dim_brand, stores, as_of, ["state", "category", "brand"], store=store
     )
     return report
 

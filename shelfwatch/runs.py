@@ -211,17 +211,23 @@ def brand_share_alerts_backfill(spark, source, first=None, last=None, out_dir=No
 
 def new_brand_states(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
-    return novelty.new_brand_states(t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of))
+    return novelty.new_brand_states(
+        t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
+    )
 
 
 def new_brand_categories(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
-    return novelty.new_brand_categories(t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of))
+    return novelty.new_brand_categories(
+        t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
+    )
 
 
 def new_brand_state_category(spark, source, as_of=None) -> DataFrame:
     t = Tables(spark, source)
-    return novelty.new_brand_state_category(t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of))
+    return novelty.new_brand_state_category(
+        t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
+    )
 
 
 def brand_state_first_link(spark, source) -> DataFrame:
