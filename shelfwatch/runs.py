@@ -46,6 +46,7 @@ def _out(spark: SparkSession, out_dir: str | None, name: str, source=None) -> st
 
 
 def flagged_listings(spark, source, as_of=None, internal_domain=None, url_prefix=None) -> DataFrame:
+    """Listings flagged since midnight of ``D-7`` by reviewers outside ``internal_domain``."""
     t = Tables(spark, source)
     return reviews.flagged_listings(
         t.listings,
@@ -57,6 +58,7 @@ def flagged_listings(spark, source, as_of=None, internal_domain=None, url_prefix
 
 
 def unlink_events(spark, source, as_of=None) -> DataFrame:
+    """Unlink actions since midnight of ``D-8`` with their detail, oldest first."""
     t = Tables(spark, source)
     return reviews.unlink_events(
         t.link_events, t.listings, t.products, t.app_users, t.brands, t.stores, _date(spark, as_of)
@@ -64,24 +66,29 @@ def unlink_events(spark, source, as_of=None) -> DataFrame:
 
 
 def flagged_listing_backlog(spark, source, as_of=None) -> DataFrame:
+    """Per state: flagged listings, those flagged in the last week, and the oldest flag."""
     t = Tables(spark, source)
     return reviews.flagged_listing_backlog(t.listings, t.stores, _date(spark, as_of))
 
 
 def flags_by_reviewer_domain(spark, source) -> DataFrame:
+    """Weekly flagged listings per reviewer organisation (mail domain, case-folded)."""
     return reviews.flags_by_reviewer_domain(Tables(spark, source).listings)
 
 
 def unlink_rate_by_user(spark, source, as_of=None) -> DataFrame:
+    """Per user, links, unlinks and other actions since midnight of ``D-8``, and the unlink share."""
     t = Tables(spark, source)
     return reviews.unlink_rate_by_user(t.link_events, t.app_users, _date(spark, as_of))
 
 
 def unlinks_by_source_week(spark, source) -> DataFrame:
+    """Weekly unlinks per source, with distinct listings and users involved."""
     return reviews.unlinks_by_source_week(Tables(spark, source).link_events)
 
 
 def listing_last_action(spark, source) -> DataFrame:
+    """Latest event of every listing (greatest time, then greatest id) and its event counts."""
     return reviews.listing_last_action(Tables(spark, source).link_events)
 
 
@@ -89,11 +96,13 @@ def listing_last_action(spark, source) -> DataFrame:
 
 
 def recent_auto_links(spark, source, as_of=None) -> DataFrame:
+    """Listings linked by the automatic linker since midnight of ``D-7``, beside catalog detail."""
     t = Tables(spark, source)
     return autolinks.recent_auto_links(t.listings, t.categories, t.products, _date(spark, as_of))
 
 
 def hash_sample_auto_links(spark, source, as_of=None, n=None, seed=None) -> DataFrame:
+    """The ``n`` recent automatic links with the smallest seeded MD5 of their listing id."""
     t = Tables(spark, source)
     return autolinks.hash_sample_auto_links(
         t.listings, t.categories, t.products, _date(spark, as_of), settings.sample_size(spark, n), seed
@@ -101,6 +110,7 @@ def hash_sample_auto_links(spark, source, as_of=None, n=None, seed=None) -> Data
 
 
 def auto_link_audit_sample(spark, source, as_of=None, n=None, seed=None) -> DataFrame:
+    """Audit sample of up to ``n`` recent automatic links."""
     t = Tables(spark, source)
     return autolinks.auto_link_audit_sample(
         t.listings, t.categories, t.products, _date(spark, as_of), settings.sample_size(spark, n), seed
@@ -108,16 +118,19 @@ def auto_link_audit_sample(spark, source, as_of=None, n=None, seed=None) -> Data
 
 
 def autolinker_unlink_rate(spark, source, as_of=None, days: int = 28) -> DataFrame:
+    """Per catalog category, automatic links of the last ``days`` days and how many were undone."""
     t = Tables(spark, source)
     return autolinks.autolinker_unlink_rate(t.listings, t.link_events, t.products, _date(spark, as_of), days)
 
 
 def category_prediction_mismatch(spark, source) -> DataFrame:
+    """Per predicted category, linked listings whose catalog product has another category."""
     t = Tables(spark, source)
     return autolinks.category_prediction_mismatch(t.listings, t.categories, t.products)
 
 
 def link_coverage_by_store(spark, source) -> DataFrame:
+    """Per store with listings: distinct listings, linked ones and ones linked to a known product."""
     t = Tables(spark, source)
     return autolinks.link_coverage_by_store(t.listings, t.stores, t.products)
 
@@ -135,16 +148,23 @@ def brand_market_share_week(spark, source, start=None, end=None) -> DataFrame:
 
 
 def brand_share_change_all(spark, source, as_of=None) -> DataFrame:
+    """Week-over-week share change of every brand present in both weeks."""
     t = Tables(spark, source)
     return brands.brand_share_change_all(t.daily_product_sales, t.dim_product, _date(spark, as_of))
 
 
 def brand_share_alerts(spark, source, as_of=None) -> DataFrame:
+    """Brands whose market share moved sharply from the prior to the current week."""
     t = Tables(spark, source)
     return brands.brand_share_alerts(t.daily_product_sales, t.dim_product, _date(spark, as_of))
 
 
 def gained_stores(spark, source, as_of=None) -> DataFrame:
+    """Stores selling an alerted brand in its alerted state this week and not the prior week.
+
+    The alerted brands' products are stored and measured first, and broadcast to
+    the sales lines only when they fit under the broadcast threshold.
+    """
     t = Tables(spark, source)
     d = _date(spark, as_of)
     alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
@@ -153,6 +173,11 @@ def gained_stores(spark, source, as_of=None) -> DataFrame:
 
 
 def lost_stores(spark, source, as_of=None) -> DataFrame:
+    """Stores that sold an alerted brand in its alerted state in the prior week only.
+
+    The alerted brands' products are stored and measured first, and broadcast to
+    the sales lines only when they fit under the broadcast threshold.
+    """
     t = Tables(spark, source)
     d = _date(spark, as_of)
     alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
@@ -161,26 +186,31 @@ def lost_stores(spark, source, as_of=None) -> DataFrame:
 
 
 def brand_activity_span(spark, source) -> DataFrame:
+    """First and last sale day and number of selling days per (state, category, brand)."""
     t = Tables(spark, source)
     return brands.brand_activity_span(t.daily_product_sales, t.dim_product)
 
 
 def top_brands_current_week(spark, source, as_of=None, k: int = 10) -> DataFrame:
+    """Brands ranked within the top ``k`` of their market this week, ties kept."""
     t = Tables(spark, source)
     return brands.top_brands_current_week(t.daily_product_sales, t.dim_product, _date(spark, as_of), k)
 
 
 def weekly_brand_share_history(spark, source) -> DataFrame:
+    """Every brand's weekly sales, share and rank in its market, over all weeks."""
     t = Tables(spark, source)
     return brands.weekly_brand_share_history(t.daily_product_sales, t.dim_product)
 
 
 def brand_store_reach(spark, source) -> DataFrame:
+    """Per week, state and brand: stores selling it, receipts and net sales."""
     t = Tables(spark, source)
     return brands.brand_store_reach(t.receipt_lines, t.dim_product)
 
 
 def approx_brand_store_reach(spark, source) -> DataFrame:
+    """Approximate distinct stores per week, state and brand (HyperLogLog++)."""
     t = Tables(spark, source)
     return brands.approx_brand_store_reach(t.receipt_lines, t.dim_product)
 
@@ -210,6 +240,10 @@ def brand_share_alerts_backfill(spark, source, first=None, last=None, out_dir=No
 
 
 def new_brand_states(spark, source, as_of=None) -> DataFrame:
+    """Brands first linked in a state during the last week, with their listing ids.
+
+    The new pairs are stored and measured before their listings are gathered.
+    """
     t = Tables(spark, source)
     return novelty.new_brand_states(
         t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
@@ -217,6 +251,10 @@ def new_brand_states(spark, source, as_of=None) -> DataFrame:
 
 
 def new_brand_categories(spark, source, as_of=None) -> DataFrame:
+    """Brands first linked in a catalog category during the last week, with their listing ids.
+
+    The new pairs are stored and measured before their listings are gathered.
+    """
     t = Tables(spark, source)
     return novelty.new_brand_categories(
         t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
@@ -224,6 +262,10 @@ def new_brand_categories(spark, source, as_of=None) -> DataFrame:
 
 
 def new_brand_state_category(spark, source, as_of=None) -> DataFrame:
+    """Brands first linked in a (state, category) during the last week, with listing ids.
+
+    The new pairs are stored and measured before their listings are gathered.
+    """
     t = Tables(spark, source)
     return novelty.new_brand_state_category(
         t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
@@ -231,16 +273,19 @@ def new_brand_state_category(spark, source, as_of=None) -> DataFrame:
 
 
 def brand_state_first_link(spark, source) -> DataFrame:
+    """Per (state, brand): first link date, linked rows and distinct listings."""
     t = Tables(spark, source)
     return novelty.brand_state_first_link(t.listings, t.products, t.dim_brand, t.stores)
 
 
 def brand_category_first_link(spark, source) -> DataFrame:
+    """Per (category, brand): first link date, linked rows and distinct listings."""
     t = Tables(spark, source)
     return novelty.brand_category_first_link(t.listings, t.products, t.dim_brand, t.stores)
 
 
 def brand_name_collisions(spark, source) -> DataFrame:
+    """Brand names held by two or more brand ids, with those ids listed."""
     return novelty.brand_name_collisions(Tables(spark, source).dim_brand)
 
 
@@ -248,33 +293,40 @@ def brand_name_collisions(spark, source) -> DataFrame:
 
 
 def chain_sizes(spark, source) -> DataFrame:
+    """Active stores (and all stores) per company with at least one active store."""
     return stores.chain_sizes(Tables(spark, source).stores)
 
 
 def new_stores(spark, source, as_of=None) -> DataFrame:
+    """Active stores created from midnight of ``D-7`` to midnight of ``D-1``."""
     return stores.new_stores(Tables(spark, source).stores, _date(spark, as_of))
 
 
 def state_trailing_sales(spark, source, as_of=None) -> DataFrame:
+    """Net sales per state over ``[D-30, D-1]``, total and per day, with line counts."""
     return stores.state_trailing_sales(Tables(spark, source).receipt_lines, _date(spark, as_of))
 
 
 def store_activity_30d(spark, source, as_of=None) -> DataFrame:
+    """Trailing-month figures of every store from lines of known shoppers."""
     t = Tables(spark, source)
     return stores.store_activity_30d(t.receipt_lines, t.shoppers, _date(spark, as_of))
 
 
 def new_store_alerts(spark, source, as_of=None) -> DataFrame:
+    """New stores that are large for their state, chained, or rich in demographic or delivery data."""
     t = Tables(spark, source)
     return stores.new_store_alerts(t.stores, t.receipt_lines, t.shoppers, _date(spark, as_of))
 
 
 def new_store_scorecard(spark, source, as_of=None) -> DataFrame:
+    """Every new store's trailing-month figures against its state and chain."""
     t = Tables(spark, source)
     return stores.new_store_scorecard(t.stores, t.receipt_lines, t.shoppers, _date(spark, as_of))
 
 
 def new_store_alerts_true_demo(spark, source, as_of=None) -> DataFrame:
+    """New store alerts with the demographic share counted without the stand-in value."""
     t = Tables(spark, source)
     return stores.new_store_alerts_true_demo(t.stores, t.receipt_lines, t.shoppers, _date(spark, as_of))
 
@@ -291,15 +343,18 @@ def new_store_alerts_backfill(spark, source, first=None, last=None, out_dir=None
 
 
 def store_onboarding_lag(spark, source) -> DataFrame:
+    """Per store: first sale time, days from creation to it, and lines predating creation."""
     t = Tables(spark, source)
     return stores.store_onboarding_lag(t.stores, t.receipt_lines)
 
 
 def store_weekly_sales_change(spark, source, as_of=None) -> DataFrame:
+    """Each store's net sales this week against the prior week."""
     return stores.store_weekly_sales_change(Tables(spark, source).receipt_lines, _date(spark, as_of))
 
 
 def store_daily_sales(spark, source) -> DataFrame:
+    """Net sales, lines and distinct receipts per store and calendar day, all history."""
     return stores.store_daily_sales(Tables(spark, source).receipt_lines)
 
 
@@ -307,6 +362,7 @@ def store_daily_sales(spark, source) -> DataFrame:
 
 
 def receipt_totals(spark, source) -> DataFrame:
+    """One row per receipt: store, shopper, first time, lines, net total, delivery."""
     return sales.receipt_totals(Tables(spark, source).receipt_lines)
 
 
@@ -320,23 +376,28 @@ def daily_fact_reconciliation(spark, source, start=None, end=None) -> DataFrame:
 
 
 def delivery_share_by_state_week(spark, source) -> DataFrame:
+    """Weekly share of receipts per state that include a delivery line."""
     return sales.delivery_share_by_state_week(Tables(spark, source).receipt_lines)
 
 
 def demographic_coverage_by_state(spark, source) -> DataFrame:
+    """Weekly share of receipts per state with a known shopper of usable gender and birth date."""
     t = Tables(spark, source)
     return sales.demographic_coverage_by_state(t.receipt_lines, t.shoppers)
 
 
 def approx_receipts_per_store(spark, source, as_of=None) -> DataFrame:
+    """Approximate distinct receipts per store over ``[D-30, D-1]``, with exact line counts."""
     return sales.approx_receipts_per_store(Tables(spark, source).receipt_lines, _date(spark, as_of))
 
 
 def approx_shoppers_per_state_week(spark, source) -> DataFrame:
+    """Approximate distinct identified shoppers per state and week."""
     return sales.approx_shoppers_per_state_week(Tables(spark, source).receipt_lines)
 
 
 def approx_receipt_value_quantiles(spark, source, as_of=None) -> DataFrame:
+    """Approximate median and 90th percentile of receipt value per state over ``[D-30, D-1]``."""
     return sales.approx_receipt_value_quantiles(Tables(spark, source).receipt_lines, _date(spark, as_of))
 
 
@@ -344,14 +405,17 @@ def approx_receipt_value_quantiles(spark, source, as_of=None) -> DataFrame:
 
 
 def load_declared_tables(spark, source) -> DataFrame:
+    """Row counts of the declared tables, each read and checked against its declared schema."""
     return declared_table_counts(spark, source)
 
 
 def join_coverage_audit(spark, source) -> DataFrame:
+    """Per foreign key: rows checked, rows with a NULL key, and rows whose key has no partner."""
     return quality.join_coverage_audit(Tables(spark, source))
 
 
 def staging_duplicate_audit(spark, source) -> DataFrame:
+    """Per table: rows, distinct rows, and first-column values repeated across rows."""
     return quality.staging_duplicate_audit(Tables(spark, source))
 
 
@@ -395,6 +459,7 @@ def remote_table_import(spark, source, table: str = "stores", jdbc: dict | None
 
 
 def weekly_monitoring_batch(spark, source, as_of=None, out_dir=None, internal_domain=None, url_prefix=None, n=None):
+    """All eight weekly reports for ``as_of`` in their fixed order, exported; returns the manifest."""
     return weekly.weekly_monitoring_batch(
         spark,
         Tables(spark, source),
@@ -407,6 +472,7 @@ def weekly_monitoring_batch(spark, source, as_of=None, out_dir=None, internal_do
 
 
 def review_extracts_job(spark, source, as_of=None, out_dir=None, internal_domain=None, url_prefix=None):
+    """Flagged listings and unlink events exported for reviewers; manifest of both."""
     return weekly.review_extracts_job(
         spark,
         Tables(spark, source),
@@ -418,14 +484,17 @@ def review_extracts_job(spark, source, as_of=None, out_dir=None, internal_domain
 
 
 def brand_monitoring_job(spark, source, as_of=None, out_dir=None):
+    """Brand share alerts and the stores alerted brands gained, exported; manifest of both."""
     return weekly.brand_monitoring_job(spark, Tables(spark, source), _out(spark, out_dir, "exports", source), _date(spark, as_of))
 
 
 def new_brand_combos_job(spark, source, as_of=None, out_dir=None):
+    """New brand-state and brand-category pairs with their listing ids, exported; manifest of both."""
     return weekly.new_brand_combos_job(spark, Tables(spark, source), _out(spark, out_dir, "exports", source), _date(spark, as_of))
 
 
 def report_manifest(spark, source, as_of=None, internal_domain=None, url_prefix=None, n=None) -> DataFrame:
+    """Which of the eight weekly reports have rows for ``as_of``, without exporting."""
     return weekly.report_manifest(
         Tables(spark, source),
         _date(spark, as_of),
