@@ -62,12 +62,13 @@ def read_table_stream(
     A table stored as a directory of part files is streamed from that
     directory (new part files arrive inside it); a table stored as single
     files is streamed from the source folder, matching ``<table>*.parquet``.
-    The layout is told from the table's current files.
+    The layout is told from one of the table's current files; only that
+    file's path comes back to the driver.
     """
     name = pattern.format(name=table)
     path = f"{source_folder.rstrip('/')}/{name}"
-    files = spark.read.parquet(path).inputFiles()
-    if any(f"/{name}/" in f for f in files):
+    one = spark.read.format("binaryFile").load(path).select("path").head(1)
+    if one and f"/{name}/" in one[0]["path"]:
         return read_stream(spark, path, table, glob="", max_files_per_trigger=max_files_per_trigger)
     return read_stream(spark, source_folder, table, max_files_per_trigger=max_files_per_trigger)
 
