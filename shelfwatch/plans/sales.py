@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import SUM_MONEY, calendar_date, net_amount, ratio, week_start
@@ -78,6 +78,13 @@ def _weekly_receipts(receipt_lines: DataFrame, shoppers: DataFrame | None = None
     return lines
 
 
+def _receipts_with(flag: str) -> Column:
+    """Receipts (with an id) whose 0/1 ``flag`` is 1; lines without a receipt id are no receipt."""
+    return F.coalesce(
+        F.sum(F.when(F.col("receipt_id").isNotNull(), F.col(flag))), F.lit(0)
+    ).cast("bigint")
+
+
 def delivery_share_by_state_week(receipt_lines: DataFrame) -> DataFrame:
     """Weekly share of receipts per state that include a delivery line."""
     keys = ["week_start", "state"]
@@ -85,8 +92,8 @@ def delivery_share_by_state_week(receipt_lines: DataFrame) -> DataFrame:
         F.max(F.coalesce(F.col("is_delivery") == 1, F.lit(False)).cast("int")).alias("delivery")
     )
     return per_receipt.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("receipts"),
-        F.sum("delivery").cast("bigint").alias("delivery_receipts"),
+        F.count("receipt_id").cast("bigint").alias("receipts"),
+        _receipts_with("delivery").alias("delivery_receipts"),
     ).withColumn("delivery_share", ratio("delivery_receipts", "receipts"))
 
 
@@ -98,9 +105,9 @@ def demographic_coverage_by_state(receipt_lines: DataFrame, shoppers: DataFrame)
         F.max((F.col("known") & demographic_line()).cast("int")).alias("demo"),
     )
     return per_receipt.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("receipts"),
-        F.sum("known").cast("bigint").alias("known_receipts"),
-        F.coalesce(F.sum("demo"), F.lit(0)).cast("bigint").alias("demographic_receipts"),
+        F.count("receipt_id").cast("bigint").alias("receipts"),
+        _receipts_with("known").alias("known_receipts"),
+        _receipts_with("demo").alias("demographic_receipts"),
     ).withColumn("demographic_share", ratio("demographic_receipts", "receipts"))
 
 

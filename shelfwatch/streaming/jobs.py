@@ -165,7 +165,7 @@ def store_daily_sales_from_sink(spark: SparkSession, sink: str) -> DataFrame:
     return per_receipt.groupBy("store_id", "sale_date").agg(
         F.sum("net").cast(SUM_MONEY).alias("net_sales"),
         F.sum("lines").cast("bigint").alias("line_count"),
-        F.count(F.lit(1)).cast("bigint").alias("receipt_count"),
+        F.count("receipt_id").cast("bigint").alias("receipt_count"),
     )
 
 

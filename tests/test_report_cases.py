@@ -438,3 +438,38 @@ def test_selling_day_mask_equals_distinct_days(spark):
     assert sorted(map(tuple, masked.collect()), key=str) == sorted(map(tuple, counted.collect()), key=str)
     by_store = {r.store_id: r for r in masked.collect()}
     assert by_store[1].num_days == 3 and by_store[1].num_trxns == 3 and by_store[1].demographics_trxns == 3
+
+
+# Receipt counts --------------------------------------------------------------------
+
+
+def _receipt_rows(spark):
+    # Made-up lines: receipt 1 has two lines (one a delivery), receipt 2 one line,
+    # and one delivery line carries no receipt id.
+    at = dt.datetime(2025, 1, 7, 10, 0)
+    rows = [(1, "9.50", 1), (1, "3.00", 0), (2, "4.25", 0), (None, "1.00", 1)]
+    return make(
+        spark,
+        "receipt_lines",
+        [
+            {"receipt_id": r, "state": "CA", "store_id": 7, "insights_product_key": 1, "transaction_date_local": at,
+             "base_price": Decimal(p), "discount": Decimal("0"), "is_delivery": dl, "exclude_from_insights": 0}
+            for r, p, dl in rows
+        ],
+    )
+
+
+def test_lines_without_receipt_id_count_as_lines_not_receipts(spark, tmp_path):
+    from shelfwatch import runs
+    from shelfwatch.plans import sales
+
+    lines = _receipt_rows(spark)
+    daily = stores.store_daily_sales(lines).collect()
+    assert [(r.store_id, r.line_count, r.receipt_count, r.net_sales) for r in daily] == [(7, 4, 2, Decimal("17.7500"))]
+    share = sales.delivery_share_by_state_week(lines).collect()
+    assert [(r.receipts, r.delivery_receipts, r.delivery_share) for r in share] == [(2, 1, 0.5)]
+
+    folder = tmp_path / "tables"
+    lines.write.parquet(str(folder / "receipt_lines.parquet"))
+    streamed = runs.store_daily_sales_stream(spark, str(folder), out_dir=str(tmp_path / "state")).collect()
+    assert [(r.line_count, r.receipt_count, r.net_sales) for r in streamed] == [(4, 2, Decimal("17.7500"))]
