@@ -2,11 +2,14 @@
 
     python -m shelfwatch --run-date 2025-01-13 --internal-domain ops.example \\
         --url-prefix https://catalog.example/importedproducts/ weekly --source s3://bucket/tables
-    python -m shelfwatch query brand_share_alerts --source /data/tables --output /data/out/alerts
+    python -m shelfwatch --conf spark.checkpoint.dir=hdfs:///shared/shelfwatch \
+        query brand_share_alerts --source /data/tables --output /data/out/alerts
 
 ``weekly`` exports the eight reports and prints the manifest.  ``query``
 writes the query's rows as Parquet to ``--output``, which must not exist
-yet, or, without it, prints the first rows.
+yet, or, without it, prints the first rows.  ``--conf KEY=VALUE`` (repeatable)
+sets Spark options, as ``spark-submit --conf`` does; queries that store
+intermediates need ``spark.checkpoint.dir`` pointing at a shared folder.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-date", help="run date D (yyyy-MM-dd); default today")
     parser.add_argument("--internal-domain", help="mail domain of the operator's own reviewers")
     parser.add_argument("--url-prefix", help="prefix of links to listings")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark option (repeatable)"
+    )
     sub = parser.add_subparsers(dest="command", required=True)
     weekly = sub.add_parser("weekly", help="export the eight weekly reports")
     weekly.add_argument("--source", required=True)
@@ -41,7 +47,13 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--output", help="Parquet folder for the rows")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    conf = {}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep or not key:
+            parser.error(f"--conf takes KEY=VALUE, got {item!r}")
+        conf[key.strip()] = value
+    spark = build_session(conf=conf)
     settings.configure(
         **{
             k: v
