@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.llm import decontamination, packing, secrets, toxicity
+from shelfwatch.llm import decontamination, packing, secrets, shingle_join, toxicity
 from shelfwatch.llm.queries import table, tokenizer_file
 from shelfwatch.session import shared_folder
 
@@ -22,6 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.drop_toxic(docs, toxicity.fit(docs.where(~toxicity.held_out()), table(spark, folder, "labels")))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps the first document of each group of near copies."""
+    return shingle_join.drop_near_copies(docs)
+
+
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of the benchmark out of the texts."""
     return decontamination.remove_passages(docs, table(spark, folder, "benchmark"))
@@ -39,6 +44,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
     ("benchmark decontamination", remove_benchmark_passages),
     ("secret scan", redact_secrets),
     ("packing", pack_sequences),

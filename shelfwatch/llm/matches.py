@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def match_spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
+def match_spans(text: Column, pattern: str | Column, group: int = 0, least: int = 0) -> Column:
     """Start and end (code points, end exclusive) of each match whose ``group`` has at least ``least`` characters.
 
     Matches are leftmost and don't overlap; too short ones are dropped after
     matching, so they still use up their text.  What lies between matches tells
     where they stand.
     """
+    found = F.lit(pattern) if isinstance(pattern, str) else pattern
     pieces = F.arrays_zip(
         F.split(text, pattern, -1),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+        F.regexp_extract_all(text, found, F.lit(0)),
+        F.regexp_extract_all(text, found, F.lit(group)),
     ).cast("array<struct<gap:string,match:string,group:string>>")
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, packing, secrets, toxicity
+from . import decontamination, licenses, packing, repeated_bytes, secrets, shingle_join, spot_signatures, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,50 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= toxicity.TOXIC_FROM, 1).otherwise(0).alias("predicted"),
     )
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of 100 that occur earlier."""
+    return repeated_bytes.remove_repeats(_texts(spark, folder)).drop("kept")
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, with their likeness."""
+    return spot_signatures.fingerprints(_texts(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.scan_licenses(_texts(spark, folder))
+    text, base = F.coalesce("text", F.lit("")), F.col("base")
+    starts = F.transform(base, lambda b: b["start"])
+
+    def word(at):
+        return F.when(F.size(base) > 0, licenses.words_before(text, at))
+
+    def joined(labels):
+        return F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+
+    labels = F.transform(base, lambda b: b["label"])
+    certainty = F.coalesce(F.array_max(F.transform("hits", lambda h: h["certainty"])), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        F.col("words").alias("n_words"),
+        F.size(base).cast("long").alias("n_base"),
+        word(F.array_min(starts)).alias("first_word"),
+        word(F.array_max(starts)).alias("last_word"),
+        joined(labels).alias("base_labels"),
+        joined(F.concat(labels, F.transform("hits", lambda h: h["label"]))).alias("labels"),
+        F.when(F.size(base) > 0, 1.0).otherwise(certainty).alias("score"),
+    )
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 4096."""
+    counted = token_counts.count_tokens(_texts(spark, folder), tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return shingle_join.near_copies(_texts(spark, folder))
