@@ -161,22 +161,24 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     copies = filled.select("doc_id", "digest").join(heads, "digest").where("doc_id != head").select(
         F.col("doc_id").alias("a"), F.col("head").alias("b"))
     members = filled.join(heads.select(F.col("head").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    places = members.select("doc_id", "n", F.posexplode("first").alias("i", "shingle"))
+    places = members.select("doc_id", "n", F.posexplode("first").alias("i", "shingle")).repartition("shingle")
     buckets = places.groupBy("shingle").agg(F.min(F.struct("i", "doc_id", "n")).alias("top"), F.count(F.lit(1)).alias("size"))
     shared = materialize(
         places.join(buckets.where("size > 1"), "shingle").select(
-            "shingle", "doc_id", "n", "i", F.col("top.doc_id").alias("top"), F.col("top.n").alias("m"), F.col("top.i").alias("j")))
-    texts = materialize(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+            "shingle", "doc_id", "n", "i", "size", F.col("top.doc_id").alias("top"), F.col("top.n").alias("m"), F.col("top.i").alias("j")))
 
     # Each member against one head: that of its first shared shingle.
     likely = shared.where((F.col("doc_id") != F.col("top")) & _possible(percent, "n", "i", "m", "j"))
+    # Only buckets of more than two hold other pairs than a member and its head.
+    compared = likely.select(F.explode(F.array("doc_id", "top")).alias("doc_id")).union(shared.where("size > 2").select("doc_id"))
+    texts = materialize(docs.join(compared.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     with_head = likely.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("top", F.struct("i", "shingle")).alias("b"))
     first = _similar(with_head, texts, percent)
 
     # The rest as groups: same shingle, size, place and head.
     known = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
     member = materialize(
-        shared.select("shingle", "doc_id", "n", "i").join(known, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
+        shared.where("size > 2").select("shingle", "doc_id", "n", "i").join(known, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
     keys = ["shingle", "n", "i", "head"]
     groups = member.select(*keys).distinct()
     left, right = groups, groups.toDF("shingle", "m", "j", "other")
@@ -184,9 +186,10 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     pairs = (
         pairs.join(member.withColumnRenamed("doc_id", "a"), keys)
         .join(member.toDF("b", "shingle", "m", "j", "other"), ["shingle", "m", "j", "other"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        .select("a", "b")
     )
+    other_heads = likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")).join(with_head, ["a", "b"], "left_anti")
+    pairs = pairs.union(other_heads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = first.union(_similar(pairs, texts, percent)).union(copies)
     found = components(links).withColumnRenamed("id", "doc_id")
     return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
