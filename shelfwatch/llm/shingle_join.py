@@ -27,6 +27,7 @@ SIZE = 3
 PERCENT = 90
 CELL_BITS = 21
 CELL_SLICES = 32
+SHAPE = 256
 BLOCK_BYTES = 2 << 20
 
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -106,22 +107,24 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """Per document: size of its set, a digest of the set, and its first shingles, rare ones first."""
+    """Per document: size of its set, a digest of the set, its first shingles, rare ones first, and how many fall in each bin."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, shapes = [], [], [], []
             for own in shingles(batch.column("text").to_pylist()):
                 n = len(own)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
+                shapes.append(np.minimum(np.bincount((own & np.uint64(SHAPE - 1)).astype(np.int64), minlength=SHAPE), 255).astype(np.uint8).tobytes())
                 firsts.append(own[np.lexsort((own, counts[_cells(own)]))[:keep]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "n", "digest", "first"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64())),
+                 pa.array(shapes, pa.binary())],
+                ["doc_id", "n", "digest", "first", "shape"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n long, digest binary, first array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n long, digest binary, first array<long>, shape binary")
 
 
 def _possible(percent: int, n: str, i: str, m: str, j: str) -> Column:
@@ -130,8 +133,20 @@ def _possible(percent: int, n: str, i: str, m: str, j: str) -> Column:
     return shared * (100 + percent) >= (F.col(n) + F.col(m)) * percent
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar."""
+def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets are similar.
+
+    Sets differ in at least as many shingles as their numbers per bin do, which
+    rules out most pairs before any text is moved.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shape_a", BLOCK_BYTES):
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SHAPE).astype(np.int16) for c in ("shape_a", "shape_b"))
+            apart = np.abs(own - other).sum(axis=1, dtype=np.int64)
+            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            keep = pa.array(apart * (100 + percent) <= both * (100 - percent))
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a", BLOCK_BYTES):
@@ -142,8 +157,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep))], ["a", "b"])
 
+    own, other = (sketches.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("shape").alias(f"shape_{c}")) for c in "ab")
+    close = materialize(pairs.join(own, "a").join(other, "b").mapInArrow(fit, "a long, b long").distinct())
     own, other = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return materialize(pairs.join(own, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+    return materialize(close.join(own, "a").join(other, "b").mapInArrow(compare, "a long, b long"))
 
 
 def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -173,7 +190,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     compared = likely.select(F.explode(F.array("doc_id", "top")).alias("doc_id")).union(shared.where("size > 2").select("doc_id"))
     texts = materialize(docs.join(compared.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     with_head = likely.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("top", F.struct("i", "shingle")).alias("b"))
-    first = _similar(with_head, texts, percent)
+    first = _similar(with_head, members, texts, percent)
 
     # The rest as groups: same shingle, size, place and head.
     known = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
@@ -190,7 +207,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     other_heads = likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")).join(with_head, ["a", "b"], "left_anti")
     pairs = pairs.union(other_heads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = first.union(_similar(pairs, texts, percent)).union(copies)
+    links = first.union(_similar(pairs, members, texts, percent)).union(copies)
     found = components(links).withColumnRenamed("id", "doc_id")
     return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
