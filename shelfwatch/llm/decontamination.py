@@ -27,7 +27,7 @@ from .fm_index import FMIndex
 from .text import WORD_BYTES, encode, slices, words
 
 WINDOW = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 16 << 20
 SPAN = T.StructType().add("start", "integer").add("end", "integer")
 FOUND = T.StructType().add("words", "long").add("items", T.ArrayType(T.StringType())).add("spans", T.ArrayType(SPAN))

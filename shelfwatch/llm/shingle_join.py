@@ -28,7 +28,7 @@ PERCENT = 90
 CELL_BITS = 21
 CELL_SLICES = 32
 SHAPE = 256
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64

@@ -26,7 +26,7 @@ from .text import WORD_BYTES, encode, slices
 
 GROUP_SIZES = (3, 4, 5)
 SLOTS = 1 << 18
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 TOXIC_FROM = 0.7
 
 
