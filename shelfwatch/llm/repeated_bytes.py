@@ -143,11 +143,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     highest = (1 << 63) - 1
     docs = docs.select(
-        F.col("doc_id").cast("long").alias("own_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(highest)).alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"))
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(highest)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     anchors = docs.select("doc_id", "text").mapInArrow(_anchors, "doc_id long, anchor long, n int")
     often = anchors.withColumn("all", F.sum("n").over(Window.partitionBy("anchor"))).where("all > 1")
     lists = often.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    # Both joins below read the same shuffled texts.
     texts = docs.repartition("doc_id")
     contexts = texts.join(lists, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
         _contexts, "doc_id long, anchor long, start long, context binary")
@@ -160,13 +160,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
             rows = []
-            for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("own_id", "text", "spans"))):
+            for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                 data = encode(text)
                 left, removed, runs = without_spans(data, [(s["start"], s["end"]) for s in spans or ()])
-                rows.append((doc_id, len(data), removed, runs, hashlib.sha256(left).hexdigest(), left))
+                rows.append((None if doc_id == highest else doc_id, len(data), removed, runs, hashlib.sha256(left).hexdigest(), left))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return texts.join(spans, "doc_id", "left").select("own_id", "text", "spans").mapInArrow(
+    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
