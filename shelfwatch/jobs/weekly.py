@@ -53,15 +53,23 @@ class Exporter:
         self.out_dir = out_dir.rstrip("/")
         self.run_date = run_date
         self.counts: list[tuple[str, int]] = []
+        self._open: list[tuple[str, int]] = []
 
     def export(self, name: str, df: DataFrame) -> int:
         folder = f"{self.out_dir}/{name}"
         write_report_csv(df, folder, self.run_date, report_order(name))
         n = exported_row_count(self.spark, folder, self.run_date)
-        self.counts.append((name, n))
+        self._open.append((name, n))
         return n
 
+    def close_group(self, whole: bool = True) -> None:
+        """Take the reports exported since the last group into the manifest, or leave them out."""
+        if whole:
+            self.counts += self._open
+        self._open = []
+
     def manifest(self) -> DataFrame:
+        self.close_group()
         return manifest(self.spark, self.counts)
 
 
@@ -113,14 +121,19 @@ def store_group(t: Tables, ex: Exporter, as_of) -> None:
     ex.export("new_store_alerts", stores.new_store_alerts(t.stores, t.receipt_lines, t.shoppers, as_of))
 
 
-def run_groups(groups: Sequence[tuple[str, Callable[[], None]]]) -> list[tuple[str, Exception]]:
-    """Run groups in order; a failing group is logged and the next one still runs."""
+def run_groups(ex: Exporter, groups: Sequence[tuple[str, Callable[[], None]]]) -> list[tuple[str, Exception]]:
+    """Run groups in order; a failing group is logged and the next one still runs.
+
+    None of a failed group's reports reach the manifest.
+    """
     failures = []
     for name, group in groups:
         try:
             group()
+            ex.close_group()
         except Exception as exc:
             log.exception("report group %s failed", name)
+            ex.close_group(whole=False)
             failures.append((name, exc))
     return failures
 
@@ -137,13 +150,14 @@ def weekly_monitoring_batch(
     """All eight weekly reports for ``as_of`` in their fixed order, exported; returns the manifest."""
     ex = Exporter(spark, out_dir, as_of)
     run_groups(
+        ex,
         [
             ("review", lambda: review_group(tables, ex, as_of, internal_domain, url_prefix)),
             ("audit", lambda: audit_group(tables, ex, as_of, n)),
             ("brands", lambda: brand_group(tables, ex, as_of)),
             ("novelty", lambda: novelty_group(tables, ex, as_of)),
             ("stores", lambda: store_group(tables, ex, as_of)),
-        ]
+        ],
     )
     return ex.manifest()
 

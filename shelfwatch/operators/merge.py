@@ -1,41 +1,47 @@
 """Stored tables maintained by merging batches instead of rescanning history.
 
-The merged values are order-insensitive and idempotent (earliest,
-latest, latest-by-order), so a stored table can be kept as one partial
-aggregate per batch: merging writes the batch's partial into its own
-``batch_id`` partition (dynamic overwrite, so a restarted or repeated
-batch replaces itself), and reading combines all partials with the same
-aggregate.  Batches may arrive in any order and late; re-merging any
-batch changes nothing.  Each partial holds one row per key of the batch,
-so reads scale with keys times batches, not with the rows ever merged.
+The merged values don't depend on order and merging a batch again changes nothing
+(earliest, latest, latest by an order), so batches may arrive late or twice.  Each
+merge combines the stored rows with the batch's and writes the result, one row per
+key, as the table's next version; readers take the newest complete one, so an
+interrupted merge leaves the table as it was.  Older versions stay until whoever
+owns the folder removes them.
 """
 
 from __future__ import annotations
 
 from typing import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sinks.reports import write_partitioned
 
-BATCH_COLUMN = "batch_id"
+def _newest(spark: SparkSession, store_path: str) -> int:
+    """Number of the newest stored version, 0 if there is none."""
+    try:
+        return spark.read.parquet(store_path).agg(F.max("version")).first()[0] or 0
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return 0
+        raise
 
 
-def merge_partial(partial: DataFrame, store_path: str, batch_id: str) -> None:
-    """Store ``partial`` (already one row per key) as batch ``batch_id``."""
-    write_partitioned(partial.withColumn(BATCH_COLUMN, F.lit(str(batch_id))), store_path, BATCH_COLUMN)
+def merge_batch(batch: DataFrame, store_path: str, combined: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` (one row per key) into the table; ``combined`` brings rows of one key together."""
+    version = _newest(batch.sparkSession, store_path)
+    if version:
+        batch = combined(read_stored(batch.sparkSession, store_path).unionByName(batch))
+    batch.write.parquet(f"{store_path}/version={version + 1}")
 
 
-def read_merged(
-    spark: SparkSession,
-    store_path: str,
-    keys: Sequence[str],
-    combine: Callable[[], Sequence[Column]],
-) -> DataFrame:
-    """The stored table: all batch partials combined per key."""
-    stored = spark.read.parquet(store_path).drop(BATCH_COLUMN)
-    return stored.groupBy(*keys).agg(*combine())
+def read_stored(spark: SparkSession, store_path: str) -> DataFrame:
+    """The newest version of the table: one row per key."""
+    return spark.read.parquet(f"{store_path}/version={_newest(spark, store_path)}")
+
+
+def by_key(keys: Sequence[str], combine: Callable[[], Sequence[Column]]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(*combine())
 
 
 def earliest(column: str) -> Callable[[], Sequence[Column]]:

@@ -62,7 +62,9 @@ def autolinker_unlink_rate(
         .select("imported_product_id", "product_id", "link_date_filled")
         .distinct()
     )
-    unlinks = link_events.where(F.col("action") == "Unlink").select(
+    # Events before the window can't undo links made within it.
+    since = Period(days_before(as_of, days), None).contains("eventdatepst")
+    unlinks = link_events.where((F.col("action") == "Unlink") & since).select(
         F.col("importedproductid").alias("imported_product_id"), "eventdatepst"
     )
     undoes = F.when(F.col("eventdatepst") >= F.col("link_date_filled"), F.lit(1)).otherwise(F.lit(0))

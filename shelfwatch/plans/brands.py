@@ -245,7 +245,7 @@ def lost_stores(
 
 def brand_activity_span(daily: DataFrame, dim_product: DataFrame) -> DataFrame:
     """First and last sale day and number of selling days per (state, category, brand)."""
-    days = daily.select("state", "insights_product_key", "sold_on").distinct()
+    days = daily.select("state", "insights_product_key", "sold_on")
     joined = days.join(
         dim_product.select("insights_product_key", "category", "brand"), "insights_product_key", "inner"
     ).where(F.col("state").isNotNull() & F.col("category").isNotNull() & F.col("brand").isNotNull())
@@ -381,10 +381,10 @@ def brand_store_reach(receipt_lines: DataFrame, dim_product: DataFrame) -> DataF
     )
 
 
-def approx_brand_store_reach(receipt_lines: DataFrame, dim_product: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stores per week, state and brand (HyperLogLog++)."""
+def approx_brand_store_reach(receipt_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Approximate distinct stores per week, state and brand; sketches of small groups stay small."""
     return (
         _reach_lines(receipt_lines, dim_product)
         .groupBy("week_start", "state", "brand")
-        .agg(F.approx_count_distinct("store_id", rsd).cast("bigint").alias("stores_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("store_id", 14)).cast("bigint").alias("stores_estimate"))
     )

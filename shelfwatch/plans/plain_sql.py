@@ -33,19 +33,7 @@ def render(name: str, as_of, internal_domain: str = "", url_prefix: str = "", **
 
 
 # Manifests count the rows of the reports they cover.
-WEEKLY_REPORTS = (
-    "flagged_listings",
-    "unlink_events",
-    "auto_link_audit_sample",
-    "brand_share_alerts",
-    "gained_stores",
-    "new_brand_states",
-    "new_brand_categories",
-    "new_store_alerts",
-)
 MANIFESTS = {
-    "report_manifest": WEEKLY_REPORTS,
-    "weekly_monitoring_batch": WEEKLY_REPORTS,
     "review_extracts_job": ("flagged_listings", "unlink_events"),
     "brand_monitoring_job": ("brand_share_alerts", "gained_stores"),
     "new_brand_combos_job": ("new_brand_states", "new_brand_categories"),

@@ -61,8 +61,10 @@ def join_coverage_audit(tables) -> DataFrame:
         partners = part if partners is None else partners.unionByName(part)
     partners = partners.distinct().withColumn("found", F.lit(1))
 
-    checked = counts.join(partners, ["relation", "k"], "left")
-    return checked.groupBy("relation").agg(
+    checked = counts.join(partners, ["relation", "k"], "left").withColumn("here", F.lit(True))
+    # A relation whose table is empty still has its row.
+    names = tables["listings"].sparkSession.createDataFrame([(_relation_name(*r),) for r in RELATIONS], "relation string")
+    return names.join(checked, "relation", "left").withColumn("n", F.when(F.col("here"), F.col("n"))).groupBy("relation").agg(
         F.coalesce(F.sum(F.when(F.col("k").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_checked"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_null"),
         F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0))

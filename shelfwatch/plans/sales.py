@@ -111,13 +111,13 @@ def demographic_coverage_by_state(receipt_lines: DataFrame, shoppers: DataFrame)
     ).withColumn("demographic_share", ratio("demographic_receipts", "receipts"))
 
 
-def approx_receipts_per_store(receipt_lines: DataFrame, as_of: dt.date, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_receipts_per_store(receipt_lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Approximate distinct receipts per store over ``[D-30, D-1]``, with exact line counts."""
     lines = receipt_lines.where(
         F.col("store_id").isNotNull() & trailing_days(as_of, 30).contains("transaction_date_local")
     )
     return lines.groupBy("store_id").agg(
-        F.greatest(F.approx_count_distinct("receipt_id", rsd), F.lit(1)).cast("bigint").alias("receipts_estimate"),
+        F.greatest(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("receipt_id", 14)), F.lit(0)), F.lit(1)).cast("bigint").alias("receipts_estimate"),
         F.count(F.lit(1)).cast("bigint").alias("line_count"),
     )
 

@@ -19,7 +19,6 @@ def merge_first_links(
     dim_brand: DataFrame,
     stores: DataFrame,
     store_path: str,
-    batch_id: str,
 ) -> None:
     """Merge a batch of listing rows into the stored first link date per (state, brand)."""
     rows = catalog_linked(listings_batch, products, dim_brand, stores)
@@ -28,14 +27,14 @@ def merge_first_links(
         .groupBy(*FIRST_LINK_KEYS)
         .agg(F.min("link_date").alias("first_link_date"))
     )
-    merge.merge_partial(partial, store_path, batch_id)
+    merge.merge_batch(partial, store_path, merge.by_key(FIRST_LINK_KEYS, merge.earliest("first_link_date")))
 
 
 def first_links(spark: SparkSession, store_path: str) -> DataFrame:
-    return merge.read_merged(spark, store_path, FIRST_LINK_KEYS, merge.earliest("first_link_date"))
+    return merge.read_stored(spark, store_path)
 
 
-def merge_activity_span(daily_batch: DataFrame, dim_product: DataFrame, store_path: str, batch_id: str) -> None:
+def merge_activity_span(daily_batch: DataFrame, dim_product: DataFrame, store_path: str) -> None:
     """Merge a batch of daily rows into the stored first and last sale day per triple."""
     rows = daily_batch.select("state", "insights_product_key", "sold_on").join(
         dim_product.select("insights_product_key", "category", "brand"), "insights_product_key", "inner"
@@ -45,14 +44,21 @@ def merge_activity_span(daily_batch: DataFrame, dim_product: DataFrame, store_pa
         .groupBy(*SPAN_KEYS)
         .agg(F.min("sold_on").alias("first_sale"), F.max("sold_on").alias("last_sale"))
     )
-    merge.merge_partial(partial, store_path, batch_id)
+    merge.merge_batch(partial, store_path, merge.by_key(SPAN_KEYS, merge.span("first_sale", "last_sale")))
 
 
 def activity_spans(spark: SparkSession, store_path: str) -> DataFrame:
-    return merge.read_merged(spark, store_path, SPAN_KEYS, merge.span("first_sale", "last_sale"))
+    return merge.read_stored(spark, store_path)
 
 
-def merge_link_state(events_batch: DataFrame, store_path: str, batch_id: str) -> None:
+def _latest_events(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("importedproductid").agg(
+        *merge.latest_by(["last_event_time", "last_event_id"], LINK_STATE_VALUES)()
+    )
+    return merge.unpack(best, ["importedproductid"], LINK_STATE_VALUES)
+
+
+def merge_link_state(events_batch: DataFrame, store_path: str) -> None:
     """Merge a batch of link events into the stored latest event per listing.
 
     The latest event has the greatest time, then the greatest id, so a
@@ -66,18 +72,9 @@ def merge_link_state(events_batch: DataFrame, store_path: str, batch_id: str) ->
         F.col("productid").alias("last_productid"),
         F.col("userid").alias("last_userid"),
     )
-    partial = merge.unpack(
-        renamed.groupBy("importedproductid").agg(
-            *merge.latest_by(["last_event_time", "last_event_id"], LINK_STATE_VALUES)()
-        ),
-        ["importedproductid"],
-        LINK_STATE_VALUES,
-    )
-    merge.merge_partial(partial, store_path, batch_id)
+    partial = _latest_events(renamed)
+    merge.merge_batch(partial, store_path, _latest_events)
 
 
 def link_states(spark: SparkSession, store_path: str) -> DataFrame:
-    combined = merge.read_merged(
-        spark, store_path, ["importedproductid"], merge.latest_by(["last_event_time", "last_event_id"], LINK_STATE_VALUES)
-    )
-    return merge.unpack(combined, ["importedproductid"], LINK_STATE_VALUES)
+    return merge.read_stored(spark, store_path)

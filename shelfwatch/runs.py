@@ -233,7 +233,7 @@ def brand_share_alerts_backfill(spark, source, first=None, last=None, out_dir=No
     result = brands.brand_share_alerts_backfill(t.daily_product_sales, t.dim_product, first_d, last_d)
     write_partitions(result, path, "week", brands.run_dates(first_d, last_d))
     stored = spark.read.parquet(path)
-    return stored.where(stored.week.between(first_d, last_d)).select(*result.columns)
+    return stored.where(stored.week.isin(brands.run_dates(first_d, last_d))).select(*result.columns)
 
 
 # Novelty -----------------------------------------------------------------------
@@ -339,7 +339,7 @@ def new_store_alerts_backfill(spark, source, first=None, last=None, out_dir=None
     result = stores.new_store_alerts_backfill(t.stores, t.receipt_lines, t.shoppers, first_d, last_d)
     write_partitions(result, path, "run_date", brands.run_dates(first_d, last_d))
     stored = spark.read.parquet(path)
-    return stored.where(stored.run_date.between(first_d, last_d)).select(*result.columns)
+    return stored.where(stored.run_date.isin(brands.run_dates(first_d, last_d))).select(*result.columns)
 
 
 def store_onboarding_lag(spark, source) -> DataFrame:
@@ -520,26 +520,26 @@ def _state(spark, out_dir, name, source) -> str:
     return _out(spark, out_dir, f"state/{name}", source)
 
 
-def brand_state_first_link_merge(spark, source, batch_id="full", out_dir=None) -> DataFrame:
+def brand_state_first_link_merge(spark, source, out_dir=None) -> DataFrame:
     """Merge the current listings, as one batch, into the stored first link dates; return the table."""
     t = Tables(spark, source)
     path = _state(spark, out_dir, "brand_state_first_link", source)
-    stored.merge_first_links(t.listings, t.products, t.dim_brand, t.stores, path, batch_id)
+    stored.merge_first_links(t.listings, t.products, t.dim_brand, t.stores, path)
     return stored.first_links(spark, path)
 
 
-def brand_activity_span_merge(spark, source, batch_id="full", out_dir=None) -> DataFrame:
+def brand_activity_span_merge(spark, source, out_dir=None) -> DataFrame:
     """Merge the daily product sales, as one batch, into the stored sale spans; return the table."""
     t = Tables(spark, source)
     path = _state(spark, out_dir, "brand_activity_span", source)
-    stored.merge_activity_span(t.daily_product_sales, t.dim_product, path, batch_id)
+    stored.merge_activity_span(t.daily_product_sales, t.dim_product, path)
     return stored.activity_spans(spark, path)
 
 
-def listing_link_state_merge(spark, source, batch_id="full", out_dir=None) -> DataFrame:
+def listing_link_state_merge(spark, source, out_dir=None) -> DataFrame:
     """Merge the link events, as one batch, into the stored latest event per listing; return the table."""
     path = _state(spark, out_dir, "listing_link_state", source)
-    stored.merge_link_state(Tables(spark, source).link_events, path, batch_id)
+    stored.merge_link_state(Tables(spark, source).link_events, path)
     return stored.link_states(spark, path)
 
 

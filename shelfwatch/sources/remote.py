@@ -1,7 +1,7 @@
 """Import a source table from a SQL warehouse over JDBC, in parallel.
 
 The read is split into ``num_partitions`` range scans on a numeric key
-column (by default the table's first, key column); each executor task
+column (by default the table's first of an integer type); each executor task
 opens its own connection and fetches one range, so no single task or the
 driver carries the table.  Only the bounds query returns to the driver:
 one row with the key's minimum and maximum.  The result is conformed to
@@ -11,6 +11,7 @@ the table's declared schema like any other source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from .schemas import SCHEMAS
 from .tables import Source, conform
@@ -33,6 +34,11 @@ def key_bounds(spark: SparkSession, options: dict, table: str, column: str) -> t
     return (int(lo), int(hi)) if lo is not None else (0, 0)
 
 
+def first_integer_column(table: str) -> str:
+    """The column to split a table's read by: its first of an integer type."""
+    return next(f.name for f in SCHEMAS[table].fields if isinstance(f.dataType, IntegralType))
+
+
 def import_table(
     spark: SparkSession,
     table: str,
@@ -54,7 +60,7 @@ def import_table(
             raise ValueError("remote import needs jdbc options or a fallback source")
         return conform(Source.parse(fallback_source).read(spark, table), table)
     name = remote_name or table
-    column = partition_column or SCHEMAS[table].fields[0].name
+    column = partition_column or first_integer_column(table)
     lo, hi = key_bounds(spark, jdbc, name, column)
     options = dict(jdbc)
     options.update(

@@ -48,24 +48,7 @@ class Source:
         if self.database is not None:
             qualified = f"{self.database}.{name}" if self.database else name
             return spark.read.table(qualified)
-        path = f"{self.folder}/{self.pattern.format(name=name)}"
-        schema = _FILE_SCHEMAS.get(path)
-        if schema is None:
-            df = spark.read.parquet(path)
-            _FILE_SCHEMAS[path] = df.schema
-            return df
-        return spark.read.schema(schema).parquet(path)
-
-
-# File schemas already read in this process, by path.  Reading a table again
-# then skips the footer read; declared-schema checks still run against the
-# file's own schema.  A process that must see a changed file schema calls
-# forget_file_schemas().
-_FILE_SCHEMAS: dict[str, T.StructType] = {}
-
-
-def forget_file_schemas() -> None:
-    _FILE_SCHEMAS.clear()
+        return spark.read.parquet(f"{self.folder}/{self.pattern.format(name=name)}")
 
 
 def _checked_cast(column: Column, target: T.DataType, where: str) -> Column:
@@ -156,11 +139,10 @@ def declared_table_counts(
         converted = [
             f.name for f in SCHEMAS[name].fields if raw_types[f.name.lower()] != f.dataType
         ]
-        # Counting a struct of the converted columns evaluates each of them,
-        # so the type check runs; a struct is never null, so it counts all rows.
-        counted = F.struct(*[F.col(c) for c in converted]) if converted else F.lit(1)
+        # The returned count depends on every converted column, so none of the casts can be optimised away.
+        rows = F.greatest(F.count(F.lit(1)), *[F.count(c) for c in converted]) if converted else F.count(F.lit(1))
         parts.append(
-            df.agg(F.count(counted).alias("row_count")).select(
+            df.agg(rows.alias("row_count")).select(
                 F.lit(name).alias("table"),
                 F.col("row_count").cast("bigint").alias("row_count"),
                 F.lit(len(SCHEMAS[name].fields)).cast("int").alias("column_count"),

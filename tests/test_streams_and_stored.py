@@ -152,12 +152,12 @@ def test_first_link_store_merges_batches_in_any_order(spark, tmp_path):
     path = str(tmp_path / "first_links")
     parts = _batches(t.listings, 4, "imported_product_id")
     for i in (2, 0, 3, 1, 2):
-        stored.merge_first_links(parts[i], t.products, t.dim_brand, t.stores, path, f"b{i}")
+        stored.merge_first_links(parts[i], t.products, t.dim_brand, t.stores, path)
     got = _rows(stored.first_links(spark, path))
     want = _rows(novelty.brand_state_first_link(t.listings, t.products, t.dim_brand, t.stores).select(
         "state", "brand", "first_link_date"))
     assert got == want
-    stored.merge_first_links(parts[1], t.products, t.dim_brand, t.stores, path, "again")
+    stored.merge_first_links(parts[1], t.products, t.dim_brand, t.stores, path)
     assert _rows(stored.first_links(spark, path)) == want
 
 
@@ -167,9 +167,9 @@ def test_activity_span_store_takes_late_batches(spark, tmp_path):
     daily = t.daily_product_sales
     recent = daily.where(F.col("sold_on") >= F.lit(dt.date(2024, 12, 1)))
     old = daily.where(F.col("sold_on") < F.lit(dt.date(2024, 12, 1)))
-    stored.merge_activity_span(recent, t.dim_product, path, "recent")
-    stored.merge_activity_span(old, t.dim_product, path, "late-old-days")
-    stored.merge_activity_span(recent, t.dim_product, path, "recent")
+    stored.merge_activity_span(recent, t.dim_product, path)
+    stored.merge_activity_span(old, t.dim_product, path)
+    stored.merge_activity_span(recent, t.dim_product, path)
     got = _rows(stored.activity_spans(spark, path))
     want = _rows(brand_plans.brand_activity_span(daily, t.dim_product).drop("days_sold"))
     assert got == want
@@ -181,7 +181,7 @@ def test_link_state_ignores_late_older_events(spark, tmp_path):
     events = t.link_events
     newest_first = _batches(events, 3, "id")
     for i, part in enumerate(reversed(newest_first)):
-        stored.merge_link_state(part, path, f"b{i}")
+        stored.merge_link_state(part, path)
     got = _rows(stored.link_states(spark, path))
     want = _rows(reviews.listing_last_action(events).drop("event_count", "unlink_count"))
     assert got == want
