@@ -11,6 +11,8 @@ are always reported.  All of it is column expressions on the rows where they lie
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,14 +115,17 @@ def rules() -> list[Rule]:
     return sorted(out, key=lambda r: r.rank)
 
 
-# Lines, or up to 300 characters of them, around the words that notices use.
-NOTICE = r"(?i)[^\n]{0,300}?(?:licen[cs]|spdx|creative\s?commons|creativecommons|publicdomain|cc[\s-]by|cc0|opensource\.org)[^\n]{0,300}"
-GATE = r"(?i)licen[cs]|spdx|creative\s?commons|publicdomain|cc[^0-9a-z]+by|cc0|opensource\.org"
+# Words that notices use; rules are tried on the lines that hold one.
+NOTICE = ("licen", "spdx", "creative commons", "creativecommons", "publicdomain", "cc by", "cc-by", "cc0", "opensource.org")
 HITS = "array<struct<start:int,end:int,rank:int,label:string,certainty:double>>"
 
 
+def _holds_any(lowered: Column, parts: tuple[str, ...]) -> Column:
+    return reduce(or_, [lowered.contains(part) for part in parts])
+
+
 def detections(text: Column, table: list[Rule]) -> Column:
-    """What the rules find in each notice of ``text``, without what lies within another of no lower rank."""
+    """What the rules find in each line of ``text`` with a notice, without what lies within another of no lower rank."""
     signatures = F.array(*[
         F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"), F.lit(r.rank).alias("rank"),
                  F.lit(r.label).alias("label"), F.lit(r.certainty).alias("certainty")) for r in table])
@@ -140,7 +145,7 @@ def detections(text: Column, table: list[Rule]) -> Column:
 
         return F.filter(hits, lambda h: ~hidden(h))
 
-    found = F.transform(F.regexp_extract_all(text, F.lit(NOTICE), F.lit(0)), in_notice)
+    found = F.transform(F.filter(F.split(text, "\n"), lambda line: _holds_any(F.lower(line), NOTICE)), in_notice)
     return F.flatten(F.transform(found, standing)).cast(HITS)
 
 
@@ -149,19 +154,19 @@ def scan_licenses(docs: DataFrame, table: list[Rule] | None = None) -> DataFrame
 
     A null text is empty; columns of these names are replaced, others pass through.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text, lowered = F.coalesce(F.col("text"), F.lit("")), F.col("lowered text")
     places = []
     for phrase, label in BASE.items():
         pattern = rf"(?i)(?<!{WORD}){GAP.join(phrase.split())}(?!{WORD})"
         spans = F.transform(match_spans(text, pattern), _labelled(label))
         kind = "array<struct<start:int,end:int,label:string>>"
-        places.append(F.when(text.rlike(pattern), spans).otherwise(F.array().cast(kind)))
-    hits = F.when(text.rlike(GATE), detections(text, table or rules())).otherwise(F.array().cast(HITS))
-    return docs.withColumns({
+        places.append(F.when(reduce(and_, [lowered.contains(word) for word in phrase.split()]), spans).otherwise(F.array().cast(kind)))
+    hits = F.when(_holds_any(lowered, NOTICE), detections(text, table or rules())).otherwise(F.array().cast(HITS))
+    return docs.withColumn("lowered text", F.lower(text)).withColumns({
         "words": F.regexp_count(text, F.lit(f"{WORD}+")).cast("long"),
         "base": F.array_sort(F.concat(*places)),
         "hits": hits,
-    })
+    }).drop("lowered text")
 
 
 def _labelled(label: str):
