@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return shingle_join.drop_near_copies(docs)
+    """Keeps the first document of each group whose texts share four fifths of their runs of five words."""
+    return shingle_join.drop_near_copies(docs, size=5, percent=80)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

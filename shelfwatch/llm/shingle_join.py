@@ -79,13 +79,13 @@ def _cells(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
+def shingle_counts(docs: DataFrame, size: int = SIZE) -> np.ndarray:
     """In how many documents each cell of hashed shingles occurs; the table's size is fixed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in slices(batches, "text", BLOCK_BYTES):
-            found = np.concatenate(shingles(batch.column("text").to_pylist()))
+            found = np.concatenate(shingles(batch.column("text").to_pylist(), size))
             total += np.bincount(_cells(found), minlength=len(total))
         parts = [x.astype(np.int32).tobytes() for x in np.split(total, CELL_SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(CELL_SLICES), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
@@ -106,13 +106,13 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.minimum(table.ravel(), np.iinfo(np.int32).max).astype(np.int32)
 
 
-def _sketch(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def _sketch(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document: size of its set, a digest of the set, its first shingles, rare ones first, and how many fall in each bin."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
             sizes, digests, firsts, shapes = [], [], [], []
-            for own in shingles(batch.column("text").to_pylist()):
+            for own in shingles(batch.column("text").to_pylist(), size):
                 n = len(own)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 sizes.append(n)
@@ -133,7 +133,7 @@ def _possible(percent: int, n: str, i: str, m: str, j: str) -> Column:
     return shared * (100 + percent) >= (F.col(n) + F.col(m)) * percent
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar.
 
     Sets differ in at least as many shingles as their numbers per bin do, which
@@ -150,7 +150,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: i
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a", BLOCK_BYTES):
-            own, other = (shingles(batch.column(c).to_pylist()) for c in ("text_a", "text_b"))
+            own, other = (shingles(batch.column(c).to_pylist(), size) for c in ("text_a", "text_b"))
             keep = []
             for x, y in zip(own, other):
                 both = len(np.intersect1d(x, y, assume_unique=True))
@@ -163,16 +163,16 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: i
     return materialize(close.join(own, "a").join(other, "b").mapInArrow(compare, "a long, b long"))
 
 
-def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
-    Documents link when at least ``percent`` of the union of their sets is
-    shared; a component's id is the smallest doc_id reachable by links.  A text
+    Documents link when at least ``percent`` of the union of their sets of
+    shingles, ``size`` words each, is shared; a component's id is the smallest doc_id reachable by links.  A text
     without words has an empty set and links with nothing.  Rows that repeat a
     doc_id get its component, and a row without doc_id has none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = materialize(_sketch(docs, shingle_counts(docs), percent))
+    sketches = materialize(_sketch(docs, shingle_counts(docs, size), size, percent))
     filled = sketches.where("n > 0 and doc_id is not null")
     heads = filled.groupBy("digest").agg(F.min("doc_id").alias("head"))
     copies = filled.select("doc_id", "digest").join(heads, "digest").where("doc_id != head").select(
@@ -190,7 +190,7 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     compared = likely.select(F.explode(F.array("doc_id", "top")).alias("doc_id")).union(shared.where("size > 2").select("doc_id"))
     texts = materialize(docs.join(compared.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     with_head = likely.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("top", F.struct("i", "shingle")).alias("b"))
-    first = _similar(with_head, members, texts, percent)
+    first = _similar(with_head, members, texts, size, percent)
 
     # The rest as groups: same shingle, size, place and head.
     known = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
@@ -207,16 +207,16 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     other_heads = likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")).join(with_head, ["a", "b"], "left_anti")
     pairs = pairs.union(other_heads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = first.union(_similar(pairs, members, texts, percent)).union(copies)
+    links = first.union(_similar(pairs, members, texts, size, percent)).union(copies)
     found = components(links).withColumnRenamed("id", "doc_id")
     return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> DataFrame:
     """The documents without all but the first (by doc_id) of each component; their columns stay as they were.
 
     Of rows that repeat a doc_id with the same text one stays; rows without doc_id all stay.
     """
-    copies = near_copies(docs, percent).where("component_id != doc_id").select("doc_id").distinct()
+    copies = near_copies(docs, percent, size).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

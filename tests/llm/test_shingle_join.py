@@ -2,19 +2,20 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwatch.llm.components import components
 from shelfwatch.llm.shingle_join import drop_near_copies, near_copies, shingles
 
 
-def word_sets(text):
+def word_sets(text, size=3):
     """Shingles by plain Python, to compare with."""
     own = (text or "").encode().lower().split()
-    return {tuple(own[i : i + 3]) for i in range(len(own) - 2)} or ({tuple(own)} if own else set())
+    return {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} or ({tuple(own)} if own else set())
 
 
-def brute(rows):
+def brute(rows, size=3, percent=90):
     """Smallest reachable id by comparing all pairs."""
-    sets = {i: word_sets(t) for i, t in rows}
+    sets = {i: word_sets(t, size) for i, t in rows}
     parent = {i: i for i in sets}
 
     def root(i):
@@ -25,7 +26,7 @@ def brute(rows):
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 90 * len(sets[a] | sets[b]):
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
     return {i: (len(sets[i]), root(i)) for i in sets}
@@ -64,6 +65,20 @@ def test_components_equal_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in brute(rows).items() if i == c}
 
 
+def test_longer_shingles_and_a_lower_limit_equal_comparing_all_pairs(spark):
+    rows = edited_copies()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, size=5, percent=80).collect()}
+    assert got == brute(rows, 5, 80) != brute(rows)
+
+
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    base = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(base)), (2, " ".join(base + [f"x{i}" for i in range(20)])), (3, " ".join(base + [f"y{i}" for i in range(40)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (4, "A b c"), (5, None)], "doc_id long, text string")
     rows = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_copies(docs).collect())
