@@ -37,6 +37,20 @@ def test_base_phrases_and_detections(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_notices_without_the_word_license_and_across_lines(spark):
+    notices = {
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.": {"mpl-2"},
+        " * the terms of the Mozilla Public\n * License, v. 2.0": {"mpl-2"},
+        "see mozilla.org/MPL/2.0": {"mpl-2"}, "https://www.eclipse.org/legal/epl-v10.html": {"epl-1"}, "http://www.wtfpl.net/": {"wtfpl"},
+        "https://scripts.sil.org/OFL": {"ofl"}, "Released under MIT.": {"mit"}, "Released\nunder the\r\n# terms of ISC": {"isc"},
+        "   Apache License\n   Version 2.0, January 2004": {"apache-2"}, "Apache License\n2. Grant": set(), "Creative\nCommons Attribution 4.0": {"cc-by-4.0"},
+        "Eclipse Public License - v 2.0": {"epl-2"}, "understand the limit": set(),
+    }
+    rows = scan_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r.text: {h.label for h in r.hits} for r in rows} == notices
+
+
 def test_every_rule_compiles_and_there_are_hundreds():
     table = rules()
     assert len(table) > 200 and all(re.compile(r.pattern) and r.keyword == r.keyword.lower() for r in table)
