@@ -218,5 +218,13 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE)
 
     Of rows that repeat a doc_id with the same text one stays; rows without doc_id all stay.
     """
-    copies = near_copies(docs, percent, size).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    found = near_copies(docs, percent, size)
+    copies = found.where("component_id != doc_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(*columns)
+    repeated = materialize(found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    # Where every doc_id is unique, as it mostly is, the texts need not move again.
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*columns).dropDuplicates(["doc_id", "text"]))

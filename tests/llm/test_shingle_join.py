@@ -86,6 +86,14 @@ def test_odd_rows(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "other words stand here"), (2, "A b c d"), (2, "A b c d"), (3, None), (3, None), (4, "alone"),
+            (None, "no id"), (None, "no id")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, "no id"), (0, "no id"), (1, "a b c d"), (1, "other words stand here"), (3, ""), (4, "alone")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7), (300, 299), (299, 300)]
     found = components(spark.createDataFrame(links, "a long, b long"))
