@@ -80,7 +80,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     (array of name, type, required).  Of calls that repeat an id in a conversation the first
     counts for results.  A result without a call and a call without a result say so in
     ``faults``, as does a circle of waiting calls, which then keep their own turns.
-    Null texts and ids are left out of the JSON.
+    Null texts and ids are left out of the JSON.  Arguments that are not valid JSON stand there
+    as a string, as they were sent.
     """
     fields = ["conv_id", "turn", "role", "text", "call_id", "name", "arguments", "waits_for"]
     messages = messages.select(*fields)
@@ -106,8 +107,11 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     place = F.struct(
         ready.alias("turn"), F.when(F.col("circular"), 0).otherwise(F.coalesce("depth", F.lit(0))).alias("depth"),
         is_result.cast("int").alias("result"), turn.alias("arrived"))
+    # A variant of a string holds what could not be parsed as it was sent.
+    given = F.coalesce(
+        F.try_parse_json("arguments"), F.when(F.col("arguments").isNotNull(), F.to_variant_object(F.array("arguments")).cast("array<variant>")[0]))
     line = F.to_json(F.struct(
-        F.try_parse_json("arguments").alias("arguments"), F.col("text").alias("content"), F.col("call_id").alias("id"), "name", "role"))
+        given.alias("arguments"), F.col("text").alias("content"), F.col("call_id").alias("id"), "name", "role"))
     return (
         messages.join(places, KEY, "left").join(known, "name", "left")
         .select("conv_id", "turn", place.alias("place"), "call_id",

@@ -49,3 +49,11 @@ def test_faults(spark):
     first = next(r for r in out if r.call_id == "ok" and r.turn == 0)
     assert first.json == '{"arguments":{"city":"Oslo","days":2.5},"id":"ok","name":"weather","role":"assistant"}'
     assert formatted(spark, []) == []
+
+
+def test_arguments_that_are_not_json_are_kept_as_a_string(spark):
+    # Broken on purpose.
+    broken = '{"city": "Os\\lo\n'
+    sent, answer = formatted(spark, [call(0, "a", broken), result(1, "a")])
+    assert json.loads(sent.json)["arguments"] == broken and sent.faults == ["not an object"]
+    assert "arguments" not in json.loads(answer.json)
