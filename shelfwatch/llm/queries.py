@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, licenses, packing, repeated_bytes, secrets, shingle_join, spot_signatures, token_counts, toxicity
+from ..session import materialize
+from . import (
+    decontamination, hard_negatives, licenses, mixing, packing, repeated_bytes, secrets, shingle_join, spot_signatures, token_counts, toxicity, whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +128,54 @@ def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return shingle_join.near_copies(_texts(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """The first whitened coordinates of every embedding, whose entries are first rounded down to 1/1024."""
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000)
+    rows = table(spark, folder, "embeddings").where(whitening.usable("embedding")).select("vec_id", grid.alias("x"))
+    model = whitening.fit(rows, "x", components)
+    rows = rows.where(F.size("x") == len(model.sums)).withColumn("whitened", whitening.whitened("x", model))
+    components = len(model.directions)
+    error = whitening.identity_error(rows, "whitened", components)
+    count, total = F.lit(model.rows).cast("long"), model.variances.sum()
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    shares = F.array(*[F.lit(float(v / total) if total else None).cast("double") for v in model.variances[:components]])
+
+    def added(total: Column, offset: Column) -> Column:
+        # Null where the sum exceeds what a long can hold.
+        return F.try_add(total, F.try_multiply(offset, offset))
+
+    offsets = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    return rows.select("vec_id", F.aggregate(offsets, F.lit(0).cast("long"), added).alias("deviation"), F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("i")].alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix half as large again as the corpus takes of every document; sources weigh 3, 1 and 2 in turn."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    docs = materialize(table(spark, folder, "documents").select("doc_id", "source", words.alias("size")))
+    turn = F.col("number") % 3
+    weights = mixing.numbered(docs.select("source").distinct(), F.asc_nulls_last("source")).select(
+        "source", F.when(turn == 0, 3).when(turn == 1, 1).otherwise(2).alias("weight"))
+    return mixing.mix(docs, weights, share=1.5, most=2.0).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, whose entries are first rounded down to 1/256.
+
+    Every seventh row is taken to bear the next of the ten labels, as rows labelled by mistake would.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("double"))
+    rows = table(spark, folder, "embeddings").select("vec_id", label.alias("label"), grid.alias("vector"))
+    scores = [F.col(c).cast("long").alias(c) for c in ("positive_score", "negative_score")]
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0).select("anchor_id", "positive_id", "rank", "negative_id", *scores)
