@@ -96,7 +96,7 @@ def activity_span(
     """
     rows = facts
     if only is not None:
-        rows = rows.join(only.select(*keys).distinct(), list(keys), "left_semi")
+        rows = rows.join(only.select(*keys), list(keys), "left_semi")
     aggs = [F.min(time).alias("first"), F.max(time).alias("last")]
     if count_days:
         aggs.append(F.count_distinct(time).alias("days"))

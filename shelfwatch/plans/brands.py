@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import SUM_MONEY, net_amount, week_start
+from ..functions.columns import SUM_MONEY, net_amount, ratio, week_start
 from ..functions.periods import Period, current_week, days_before, prior_week
 from ..operators.novelty import compare_periods, gained_members, lost_members
 from ..operators.share import DEFAULT_TIERS, Tier, activity_span, market_share, period_change, tier_condition
@@ -115,12 +115,13 @@ def brand_share_alerts(
 ) -> DataFrame:
     """Brands whose market share moved sharply from the prior to the current week.
 
-    ``first_sale`` and ``last_sale`` span the whole history of the triple,
-    from one full scan of three columns aggregated map-side; the alert rows
-    are computed once and joined to it.
+    ``first_sale`` and ``last_sale`` span the whole history of the alerted
+    triples alone.  A tier admits only so many ranks of each market, so there
+    are few alerts however much is sold, and they are broadcast to that scan.
     """
     alerts = _alert_rows(weekly_shares(daily, dim_product, as_of), tiers)
-    span = _triple_span(daily, dim_product)
+    sold = daily.select("state", "insights_product_key", "sold_on").join(reportable_products(dim_product), "insights_product_key")
+    span = activity_span(sold, TRIPLE, "sold_on", only=F.broadcast(alerts.select(*TRIPLE)))
     return (
         alerts.join(span, list(TRIPLE), "inner")
         .select(
@@ -168,6 +169,41 @@ def _triple_span(daily: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+def brand_share_alert_drivers(
+    daily: DataFrame, dim_product: DataFrame, as_of: dt.date, tiers: Sequence[Tier] = DEFAULT_TIERS
+) -> DataFrame:
+    """How much each product of an alerted brand added to, or took from, the brand's change in market share.
+
+    A product's part is its sales over the market's in the current week, less the same for the prior
+    week; the parts of an alert add up to its change.  Products without a row in either week have none.
+    """
+    cur, pri = current_week(as_of), prior_week(as_of)
+    in_current = cur.contains("sold_on", "date")
+    per_product = daily.where(cur.union(pri).contains("sold_on", "date")).groupBy("state", "insights_product_key").agg(
+        F.sum(F.when(in_current, F.col("sales"))).alias("current_sales"), F.sum(F.when(~in_current, F.col("sales"))).alias("prior_sales"))
+    facts = per_product.join(reportable_products(dim_product), "insights_product_key", "inner")
+    totals = facts.groupBy(*MARKET).agg(F.sum("current_sales").alias("current_total"), F.sum("prior_sales").alias("prior_total"))
+    found = facts.join(alert_triples(daily, dim_product, as_of, tiers), list(TRIPLE)).join(totals, list(MARKET))
+    sales = {c: F.coalesce(F.col(c), F.lit(0)).cast(SUM_MONEY) for c in ("prior_sales", "current_sales")}
+    part = ratio(sales["current_sales"], "current_total") - ratio(sales["prior_sales"], "prior_total")
+    return found.select(*TRIPLE, "insights_product_key", *[c.alias(name) for name, c in sales.items()], part.alias("contribution"))
+
+
+def brand_share_alerts_by_id(
+    daily: DataFrame, dim_product: DataFrame, dim_product_brand: DataFrame, dim_brand: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Brand share alerts with brands told apart by id, so that those that share a name are watched separately.
+
+    Products without a brand id drop, also from the market totals.  ``brand`` is the id's name, null if unknown.
+    """
+    ids = dim_product_brand.where(F.col("brand_id").isNotNull()).select("insights_product_key", F.col("brand_id").cast("string").alias("brand"))
+    by_id = reportable_products(dim_product).drop("brand").join(ids, "insights_product_key")
+    alerts = brand_share_alerts(daily, by_id, as_of).withColumn("brand_id", F.col("brand").cast("long")).drop("brand")
+    named = alerts.join(dim_brand.select("brand_id", F.col("name").alias("brand")), "brand_id", "left")
+    columns = [c for name in ALERT_COLUMNS for c in (("brand_id", "brand") if name == "brand" else (name,))]
+    return named.select(*columns).orderBy(F.abs("brand_category_share_change").desc_nulls_first())
+
+
 def alerted_products(alerts: DataFrame, dim_product: DataFrame) -> DataFrame:
     """(state, brand, insights_product_key) for every product of an alerted brand in its alerted state.
 

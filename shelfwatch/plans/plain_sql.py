@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file beside the plan modules computes one query's
 rows in plain SQL over tables named like the sources, with the run
 parameters as ``{as_of}``, ``{internal_domain}`` and ``{url_prefix}``
-placeholders.  The test suite runs them in DuckDB and compares the rows
+placeholders; ``{name}`` of another file stands for that query.  The test suite runs them in DuckDB and compares the rows
 with the Spark plans.
 """
 
@@ -19,6 +19,13 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
+class _Parameters(dict):
+    """The parameters of a query; the name of another query gives its SQL with the same parameters."""
+
+    def __missing__(self, name: str) -> str:
+        return (_HERE / f"{name}.sql").read_text().format_map(self)
+
+
 def render(name: str, as_of, internal_domain: str = "", url_prefix: str = "", **extra) -> str:
     """SQL of query ``name`` with its parameters filled in."""
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
@@ -29,7 +36,7 @@ def render(name: str, as_of, internal_domain: str = "", url_prefix: str = "", **
         "url_prefix": url_prefix.replace("'", "''"),
     }
     params.update(extra)
-    return text.format(**params)
+    return text.format_map(_Parameters(params))
 
 
 # Manifests count the rows of the reports they cover.

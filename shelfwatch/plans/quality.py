@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.schemas import SCHEMAS
+from ..sources.schemas import TABLE_NAMES
 
 # Each foreign key between source tables: (table, column, referenced table, referenced column).
 RELATIONS = (
@@ -73,7 +73,7 @@ def join_coverage_audit(tables) -> DataFrame:
     )
 
 
-def staging_duplicate_audit(tables, names=tuple(SCHEMAS)) -> DataFrame:
+def staging_duplicate_audit(tables, names=TABLE_NAMES) -> DataFrame:
     """Per table: rows, distinct rows, and first-column values repeated across rows."""
     parts = []
     for name in names:

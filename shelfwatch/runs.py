@@ -19,7 +19,7 @@ from . import settings
 from .jobs import weekly
 from .operators.broadcast import checked_broadcast
 from .streaming import jobs as streaming
-from .plans import autolinks, brands, novelty, quality, reviews, sales, stored, stores
+from .plans import autolinks, brands, catalog, history, novelty, quality, reviews, sales, shoppers, stored, stores
 from .session import materialize, shared_folder
 from .sinks.reports import read_report_csv, write_partitions, write_report_csv
 from .sources.remote import import_table
@@ -92,6 +92,17 @@ def listing_last_action(spark, source) -> DataFrame:
     return reviews.listing_last_action(Tables(spark, source).link_events)
 
 
+def listing_state_as_of(spark, source, as_of=None) -> DataFrame:
+    """Which product each listing was linked to at the end of ``as_of``, from snapshots and link events."""
+    t = Tables(spark, source)
+    return history.listing_state_as_of(t.listing_snapshots, t.link_events, _date(spark, as_of))
+
+
+def listing_flag_periods(spark, source) -> DataFrame:
+    """When each listing was flagged and when the flag was cleared, as far as snapshots tell."""
+    return history.listing_flag_periods(Tables(spark, source).listing_snapshots)
+
+
 # Automatic links -------------------------------------------------------------
 
 
@@ -135,6 +146,12 @@ def link_coverage_by_store(spark, source) -> DataFrame:
     return autolinks.link_coverage_by_store(t.listings, t.stores, t.products)
 
 
+def catalog_link_suggestions(spark, source, likeness: float = catalog.LIKENESS) -> DataFrame:
+    """A catalog product for each unlinked listing, by the words that their names share."""
+    t = Tables(spark, source)
+    return catalog.catalog_link_suggestions(t.listings, t.products, likeness)
+
+
 # Brand share -------------------------------------------------------------------
 
 
@@ -215,6 +232,18 @@ def approx_brand_store_reach(spark, source) -> DataFrame:
     return brands.approx_brand_store_reach(t.receipt_lines, t.dim_product)
 
 
+def brand_share_alert_drivers(spark, source, as_of=None) -> DataFrame:
+    """What each product of an alerted brand added to the brand's change in market share."""
+    t = Tables(spark, source)
+    return brands.brand_share_alert_drivers(t.daily_product_sales, t.dim_product, _date(spark, as_of))
+
+
+def brand_share_alerts_by_id(spark, source, as_of=None) -> DataFrame:
+    """Brand share alerts with brands told apart by id instead of name."""
+    t = Tables(spark, source)
+    return brands.brand_share_alerts_by_id(t.daily_product_sales, t.dim_product, t.dim_product_brand, t.dim_brand, _date(spark, as_of))
+
+
 def _backfill_range(spark, first, last, weeks: int = 4) -> tuple[dt.date, dt.date]:
     last_d = settings.to_date(last) if last else _date(spark, None)
     first_d = settings.to_date(first) if first else last_d - dt.timedelta(days=7 * weeks)
@@ -358,6 +387,39 @@ def store_daily_sales(spark, source) -> DataFrame:
     return stores.store_daily_sales(Tables(spark, source).receipt_lines)
 
 
+def store_feed_gaps(spark, source, as_of=None, least_days: int = 7) -> DataFrame:
+    """Stretches of days on which an active store sent no receipt lines."""
+    t = Tables(spark, source)
+    return stores.store_feed_gaps(t.stores, t.receipt_lines, _date(spark, as_of), least_days)
+
+
+# Shoppers ----------------------------------------------------------------------
+
+
+def brand_affinity(spark, source) -> DataFrame:
+    """Brands bought together in each state, and how much more often than by chance."""
+    t = Tables(spark, source)
+    return shoppers.brand_affinity(t.receipt_lines, t.dim_product)
+
+
+def brand_trial_repeat(spark, source, as_of=None, days: int = shoppers.WINDOW_DAYS) -> DataFrame:
+    """Shoppers who tried a brand in a state, and how many of them came back for it."""
+    t = Tables(spark, source)
+    return shoppers.brand_trial_repeat(t.receipt_lines, t.dim_product, t.shoppers, _date(spark, as_of), days)
+
+
+def brand_switching(spark, source, as_of=None, days: int = shoppers.WINDOW_DAYS) -> DataFrame:
+    """Which brands the shoppers of a market left and took up between two periods."""
+    t = Tables(spark, source)
+    return shoppers.brand_switching(t.receipt_lines, t.dim_product, t.shoppers, _date(spark, as_of), days)
+
+
+def new_store_origins(spark, source, as_of=None) -> DataFrame:
+    """Where the shoppers of each new store bought before."""
+    t = Tables(spark, source)
+    return shoppers.new_store_origins(t.stores, t.receipt_lines, t.shoppers, _date(spark, as_of))
+
+
 # Sales -------------------------------------------------------------------------
 
 

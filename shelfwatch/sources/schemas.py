@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables.
+"""Declared schemas of the twelve source tables and of two kept beside them.
 
 Timestamps are wall-clock local times without zone (``timestamp_ntz``)
 and money is ``decimal(18,4)``.  The first column of each dimension is
@@ -97,9 +97,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sales", MONEY),
         ("quantity", T.LongType()),
     ),
+    "dim_product_brand": _schema(("insights_product_key", T.LongType()), ("brand_id", T.LongType())),
+    "listing_snapshots": _schema(
+        ("snapshot_date", T.DateType()),
+        ("imported_product_id", T.LongType()),
+        ("store_id", T.LongType()),
+        ("product_id", T.LongType()),
+        ("flagged", T.BooleanType()),
+        ("flagged_date", TS),
+        ("flagged_by", T.StringType()),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that only some analytics need; a source may lack them.
+EXTRA_TABLES = ("dim_product_brand", "listing_snapshots")
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in EXTRA_TABLES)
 
 # The time column of each fact table, used to replay a past run date by
 # cutting facts at the end of that day.

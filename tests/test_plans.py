@@ -55,6 +55,15 @@ NO_WRITE = [
     "join_coverage_audit",
     "staging_duplicate_audit",
     "report_manifest",
+    "brand_share_alert_drivers",
+    "brand_share_alerts_by_id",
+    "catalog_link_suggestions",
+    "brand_trial_repeat",
+    "brand_switching",
+    "new_store_origins",
+    "store_feed_gaps",
+    "listing_state_as_of",
+    "brand_affinity",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
