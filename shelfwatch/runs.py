@@ -605,6 +605,34 @@ def listing_link_state_merge(spark, source, out_dir=None) -> DataFrame:
     return stored.link_states(spark, path)
 
 
+def build_daily_product_sales(spark, source, out_dir=None) -> DataFrame:
+    """Take the receipt lines, as one batch, into the stored daily product sales; return the table."""
+    path = _state(spark, out_dir, "daily_product_sales", source)
+    stored.merge_daily_sales(Tables(spark, source).receipt_lines, path)
+    return stored.daily_sales(spark, path)
+
+
+def shopper_profiles_merge(spark, source, out_dir=None) -> DataFrame:
+    """Take the receipt lines, as one batch, into the stored shopper profiles; return the profiles."""
+    t = Tables(spark, source)
+    path = _state(spark, out_dir, "shopper_profiles", source)
+    stored.merge_shopper_profiles(t.receipt_lines, path)
+    return stored.shopper_profiles(spark, t.shoppers, path)
+
+
+def brand_shopper_reach(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Take the receipt lines into the stored daily sketches; return each brand's shoppers in ``[start, end)``.
+
+    Defaults to the 28 days before the run date.
+    """
+    t = Tables(spark, source)
+    end = settings.to_date(end) if end else _date(spark, None)
+    start = settings.to_date(start) if start else end - dt.timedelta(days=28)
+    path = _state(spark, out_dir, "brand_shopper_reach", source)
+    stored.merge_brand_reach(t.receipt_lines, t.dim_product, path)
+    return stored.brand_reach(spark, path, start, end)
+
+
 def _stream_folder(source) -> str:
     from .sources.tables import Source
 
