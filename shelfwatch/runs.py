@@ -5,7 +5,8 @@ Parameters left out come from :mod:`shelfwatch.settings` (the run date,
 reviewer domain and listing URL prefix), so a scheduler can run any query
 with only a session and a source.  Outputs that are written (exports,
 partitioned result tables) go under ``out_dir``, by default a folder in
-the shared ``spark.checkpoint.dir``.
+the shared ``spark.checkpoint.dir``.  The eight weekly reports are exported as CSV
+only when given an ``out_dir``.
 """
 
 from __future__ import annotations
@@ -42,27 +43,38 @@ def _out(spark: SparkSession, out_dir: str | None, name: str, source=None) -> st
     return f"{shared_folder(spark)}/shelfwatch/{_source_key(source)}/{name}"
 
 
+def _exported(report: DataFrame, name: str, run_date: dt.date, out_dir: str | None) -> DataFrame:
+    """The report; with an ``out_dir`` also written there as CSV, from the very rows that are returned."""
+    if not out_dir:
+        return report
+    report = materialize(report)
+    write_report_csv(report, f"{out_dir.rstrip('/')}/{name}", run_date, weekly.report_order(name))
+    return report
+
+
 # Review extracts -------------------------------------------------------------
 
 
-def flagged_listings(spark, source, as_of=None, internal_domain=None, url_prefix=None) -> DataFrame:
+def flagged_listings(spark, source, as_of=None, internal_domain=None, url_prefix=None, out_dir=None) -> DataFrame:
     """Listings flagged since midnight of ``D-7`` by reviewers outside ``internal_domain``."""
     t = Tables(spark, source)
-    return reviews.flagged_listings(
+    report = reviews.flagged_listings(
         t.listings,
         t.stores,
         _date(spark, as_of),
         settings.internal_domain(spark, internal_domain),
         settings.url_prefix(spark, url_prefix),
     )
+    return _exported(report, "flagged_listings", _date(spark, as_of), out_dir)
 
 
-def unlink_events(spark, source, as_of=None) -> DataFrame:
+def unlink_events(spark, source, as_of=None, out_dir=None) -> DataFrame:
     """Unlink actions since midnight of ``D-8`` with their detail, oldest first."""
     t = Tables(spark, source)
-    return reviews.unlink_events(
+    report = reviews.unlink_events(
         t.link_events, t.listings, t.products, t.app_users, t.brands, t.stores, _date(spark, as_of)
     )
+    return _exported(report, "unlink_events", _date(spark, as_of), out_dir)
 
 
 def flagged_listing_backlog(spark, source, as_of=None) -> DataFrame:
@@ -120,12 +132,13 @@ def hash_sample_auto_links(spark, source, as_of=None, n=None, seed=None) -> Data
     )
 
 
-def auto_link_audit_sample(spark, source, as_of=None, n=None, seed=None) -> DataFrame:
+def auto_link_audit_sample(spark, source, as_of=None, n=None, seed=None, out_dir=None) -> DataFrame:
     """Audit sample of up to ``n`` recent automatic links."""
     t = Tables(spark, source)
-    return autolinks.auto_link_audit_sample(
+    report = autolinks.auto_link_audit_sample(
         t.listings, t.categories, t.products, _date(spark, as_of), settings.sample_size(spark, n), seed
     )
+    return _exported(report, "auto_link_audit_sample", _date(spark, as_of), out_dir)
 
 
 def autolinker_unlink_rate(spark, source, as_of=None, days: int = 28) -> DataFrame:
@@ -170,13 +183,14 @@ def brand_share_change_all(spark, source, as_of=None) -> DataFrame:
     return brands.brand_share_change_all(t.daily_product_sales, t.dim_product, _date(spark, as_of))
 
 
-def brand_share_alerts(spark, source, as_of=None) -> DataFrame:
+def brand_share_alerts(spark, source, as_of=None, out_dir=None) -> DataFrame:
     """Brands whose market share moved sharply from the prior to the current week."""
     t = Tables(spark, source)
-    return brands.brand_share_alerts(t.daily_product_sales, t.dim_product, _date(spark, as_of))
+    report = brands.brand_share_alerts(t.daily_product_sales, t.dim_product, _date(spark, as_of))
+    return _exported(report, "brand_share_alerts", _date(spark, as_of), out_dir)
 
 
-def gained_stores(spark, source, as_of=None) -> DataFrame:
+def gained_stores(spark, source, as_of=None, out_dir=None) -> DataFrame:
     """Stores selling an alerted brand in its alerted state this week and not the prior week.
 
     The alerted brands' products are stored and measured first, and broadcast to
@@ -186,7 +200,8 @@ def gained_stores(spark, source, as_of=None) -> DataFrame:
     d = _date(spark, as_of)
     alerts = brands.alert_triples(t.daily_product_sales, t.dim_product, d)
     products = checked_broadcast(brands.alerted_products(alerts, t.dim_product))
-    return brands.gained_stores(alerts, t.dim_product, t.receipt_lines, d, products=products)
+    report = brands.gained_stores(alerts, t.dim_product, t.receipt_lines, d, products=products)
+    return _exported(report, "gained_stores", _date(spark, as_of), out_dir)
 
 
 def lost_stores(spark, source, as_of=None) -> DataFrame:
@@ -268,26 +283,28 @@ def brand_share_alerts_backfill(spark, source, first=None, last=None, out_dir=No
 # Novelty -----------------------------------------------------------------------
 
 
-def new_brand_states(spark, source, as_of=None) -> DataFrame:
+def new_brand_states(spark, source, as_of=None, out_dir=None) -> DataFrame:
     """Brands first linked in a state during the last week, with their listing ids.
 
     The new pairs are stored and measured before their listings are gathered.
     """
     t = Tables(spark, source)
-    return novelty.new_brand_states(
+    report = novelty.new_brand_states(
         t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
     )
+    return _exported(report, "new_brand_states", _date(spark, as_of), out_dir)
 
 
-def new_brand_categories(spark, source, as_of=None) -> DataFrame:
+def new_brand_categories(spark, source, as_of=None, out_dir=None) -> DataFrame:
     """Brands first linked in a catalog category during the last week, with their listing ids.
 
     The new pairs are stored and measured before their listings are gathered.
     """
     t = Tables(spark, source)
-    return novelty.new_brand_categories(
+    report = novelty.new_brand_categories(
         t.listings, t.products, t.dim_brand, t.stores, _date(spark, as_of), store=checked_broadcast
     )
+    return _exported(report, "new_brand_categories", _date(spark, as_of), out_dir)
 
 
 def new_brand_state_category(spark, source, as_of=None) -> DataFrame:
@@ -342,10 +359,11 @@ def store_activity_30d(spark, source, as_of=None) -> DataFrame:
     return stores.store_activity_30d(t.receipt_lines, t.shoppers, _date(spark, as_of))
 
 
-def new_store_alerts(spark, source, as_of=None) -> DataFrame:
+def new_store_alerts(spark, source, as_of=None, out_dir=None) -> DataFrame:
     """New stores that are large for their state, chained, or rich in demographic or delivery data."""
     t = Tables(spark, source)
-    return stores.new_store_alerts(t.stores, t.receipt_lines, t.shoppers, _date(spark, as_of))
+    report = stores.new_store_alerts(t.stores, t.receipt_lines, t.shoppers, _date(spark, as_of))
+    return _exported(report, "new_store_alerts", _date(spark, as_of), out_dir)
 
 
 def new_store_scorecard(spark, source, as_of=None) -> DataFrame:
@@ -571,7 +589,7 @@ def report_csv_round_trip(spark, source, as_of=None, internal_domain=None, url_p
     report = flagged_listings(spark, source, as_of, internal_domain, url_prefix)
     d = _date(spark, as_of)
     folder = _out(spark, out_dir, "round_trip", source) + "/flagged_listings"
-    write_report_csv(report, folder, d, weekly.report_order("flagged_listings"))
+    write_report_csv(report, folder, d, weekly.report_order("flagged_listings"), single_file=True)
     return read_report_csv(spark, folder, d, report.schema)
 
 

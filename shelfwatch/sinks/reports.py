@@ -1,7 +1,7 @@
 """Report export as CSV, and manifests of what was exported.
 
-A report is written as one CSV file with a header row into the folder
-of its run date, so rerunning a date replaces only that date's file.  The dialect matches the files
+A report is written as CSV with a header row into the folder of its run
+date, so rerunning a date replaces only that date's files.  The dialect matches the files
 reviewers already open: comma separated, fields with commas, quotes or
 line breaks enclosed in double quotes with inner quotes doubled, NULL
 as an empty field, booleans as ``True``/``False`` and timestamps as
@@ -69,19 +69,21 @@ def write_report_csv(
     folder: str,
     run_date: dt.date,
     order_by: Sequence[Column] = (),
+    single_file: bool = False,
 ) -> None:
-    """Write ``df`` as one CSV file with a header into ``folder/run_date=<D>/``.
+    """Write ``df`` as CSV with a header into ``folder/run_date=<D>/``, in the order of ``order_by``.
 
     The run date's folder belongs to that run's export: writing it again
-    replaces its file, and other dates are untouched.  An empty report
-    still gets its header.  One task writes the file, so this is for the
-    weekly reports, whose size is bounded by a week of activity; order is
-    kept by sorting inside that one partition.
+    replaces its files, and other dates are untouched.  An empty report
+    still gets its header.  A small report is one file; a large one is
+    sorted and written by many tasks, whose files follow each other in name
+    order, each with the header.  ``single_file`` has one task write it all.
     """
-    single = df.repartition(1)
-    if order_by:
-        single = single.sortWithinPartitions(*order_by)
-    csv_ready(single).write.mode("overwrite").options(**CSV_OPTIONS).csv(report_path(folder, run_date))
+    if single_file:
+        rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df.repartition(1)
+    else:
+        rows = df.orderBy(*order_by) if order_by else df.hint("rebalance")
+    csv_ready(rows).write.mode("overwrite").options(**CSV_OPTIONS).csv(report_path(folder, run_date))
 
 
 def read_report_csv(spark: SparkSession, folder: str, run_date: dt.date, schema: T.StructType) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch import runs
 from shelfwatch.sinks.reports import exported_row_count, read_report_csv, write_report_csv
 from shelfwatch.sources.tables import SchemaMismatch, conform, declared_table_counts, read_table
 
-from .conftest import data_dir
+from .conftest import RUN_DATE, data_dir
 
 
 def test_declared_table_counts_cover_all_tables(spark):
@@ -74,7 +77,7 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(map(tuple, back), key=str) == sorted(expected, key=str)
     assert exported_row_count(spark, scratch, day) == 4
-    files = list((__import__("pathlib").Path(scratch) / "run_date=2025-01-13").glob("*.csv"))
+    files = list((Path(scratch) / "run_date=2025-01-13").glob("*.csv"))
     assert len(files) == 1
     text = files[0].read_text()
     assert text.splitlines()[0] == "state,flag_comments,flagged,flagged_date,store_id,price"
@@ -86,7 +89,7 @@ def test_empty_report_exports_header_only_and_rerun_replaces_its_date(spark, scr
     write_report_csv(df, scratch, dt.date(2025, 1, 6))
     write_report_csv(df, scratch, dt.date(2025, 1, 13))
     write_report_csv(df.limit(0), scratch, dt.date(2025, 1, 13))
-    folder = __import__("pathlib").Path(scratch)
+    folder = Path(scratch)
     files = list((folder / "run_date=2025-01-13").glob("*.csv"))
     assert len(files) == 1
     assert files[0].read_text().strip() == "state,flag_comments,flagged,flagged_date,store_id,price"
@@ -95,19 +98,39 @@ def test_empty_report_exports_header_only_and_rerun_replaces_its_date(spark, scr
 
 
 def test_sorted_export_keeps_order(spark, scratch):
-    from pyspark.sql import functions as F
-
     df = spark.range(500).select(
         F.lit("CA").alias("state"), F.lit("c").alias("flag_comments"), F.lit(True).alias("flagged"),
         F.lit(None).cast("timestamp_ntz").alias("flagged_date"), F.col("id").alias("store_id"),
         F.lit(None).cast("decimal(18,4)").alias("price"),
     ).repartition(7)
     write_report_csv(df, scratch, dt.date(2025, 1, 13), [F.col("store_id").desc()])
-    files = list((__import__("pathlib").Path(scratch) / "run_date=2025-01-13").glob("*.csv"))
+    files = list((Path(scratch) / "run_date=2025-01-13").glob("*.csv"))
     ids = [int(line.split(",")[4]) for line in files[0].read_text().splitlines()[1:]]
     assert ids == list(range(499, -1, -1))
 
 
+def test_large_exports_are_written_by_many_tasks_in_order(spark, scratch):
+    rows = spark.range(300000).select(F.md5(F.col("id").cast("string")).alias("text"), "id")
+    write_report_csv(rows, scratch, dt.date(2025, 1, 13), [F.col("text")])
+    files = sorted((Path(scratch) / "run_date=2025-01-13").glob("*.csv"))
+    texts = [f.read_text().splitlines() for f in files]
+    assert len(files) > 1 and all(lines[0] == "text,id" for lines in texts)
+    found = [line.split(",")[0] for lines in texts for line in lines[1:]]
+    assert len(found) == 300000 and found == sorted(found)
+    write_report_csv(rows, scratch, dt.date(2025, 1, 13), [F.col("text")], single_file=True)
+    assert len(list((Path(scratch) / "run_date=2025-01-13").glob("*.csv"))) == 1
+
+
+@pytest.mark.parametrize("name", ["flagged_listings", "unlink_events", "auto_link_audit_sample", "brand_share_alerts",
+                                  "gained_stores", "new_brand_states", "new_brand_categories", "new_store_alerts"])
+def test_each_report_exports_its_rows_in_order(spark, scratch, name):
+    report = getattr(runs, name)(spark, str(data_dir() / "sf0.001"), out_dir=scratch)
+    back = read_report_csv(spark, f"{scratch}/{name}", RUN_DATE, report.schema)
+    assert exported_row_count(spark, f"{scratch}/{name}", RUN_DATE) == report.count()
+    column = back.columns[0]
+    assert sorted(str(r[0]) for r in back.select(column).collect()) == sorted(str(r[0] or None) for r in report.select(column).collect())
+
+
 def test_replay_hides_facts_after_the_run_date(spark):
     from shelfwatch.sources.tables import Tables
 
