@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import components
+from .id_filter import maybe_in
 from .text import encode, slices
 
 SIZE = 3
@@ -133,11 +134,11 @@ def _possible(percent: int, n: str, i: str, m: str, j: str) -> Column:
     return shared * (100 + percent) >= (F.col(n) + F.col(m)) * percent
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar.
 
-    Sets differ in at least as many shingles as their numbers per bin do, which
-    rules out most pairs before any text is moved.
+    Sets differ in at least as many shingles as their numbers per bin do, which rules out
+    most pairs before any text is moved; then only texts of the pairs left are moved.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +160,8 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int,
 
     own, other = (sketches.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("shape").alias(f"shape_{c}")) for c in "ab")
     close = materialize(pairs.join(own, "a").join(other, "b").mapInArrow(fit, "a long, b long").distinct())
+    wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = docs.where(maybe_in(wanted, "doc_id")).dropDuplicates(["doc_id"])
     own, other = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return materialize(close.join(own, "a").join(other, "b").mapInArrow(compare, "a long, b long"))
 
@@ -186,28 +189,35 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> Da
 
     # Each member against one head: that of its first shared shingle.
     likely = shared.where((F.col("doc_id") != F.col("top")) & _possible(percent, "n", "i", "m", "j"))
-    # Only buckets of more than two hold other pairs than a member and its head.
-    compared = likely.select(F.explode(F.array("doc_id", "top")).alias("doc_id")).union(shared.where("size > 2").select("doc_id"))
-    texts = materialize(docs.join(compared.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     with_head = likely.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("top", F.struct("i", "shingle")).alias("b"))
-    first = _similar(with_head, members, texts, size, percent)
+    first = _similar(with_head, members, docs, size, percent)
 
-    # The rest as groups: same shingle, size, place and head.
-    known = first.select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
-    member = materialize(
-        shared.where("size > 2").select("shingle", "doc_id", "n", "i").join(known, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
+    # The rest as groups: same shingle, size, place and component so far, whose smallest member is their head.
+    # Buckets of two hold no other pair than a member and its head.
     keys = ["shingle", "n", "i", "head"]
-    groups = member.select(*keys).distinct()
-    left, right = groups, groups.toDF("shingle", "m", "j", "other")
-    pairs = left.join(right, "shingle").where((F.col("head") < F.col("other")) & _possible(percent, "n", "i", "m", "j"))
+    places = shared.where("size > 2").select("shingle", "doc_id", "n", "i")
+    links = first.union(copies)
+
+    def apart() -> tuple[DataFrame, DataFrame]:
+        """The members of each group, and pairs of groups from different components that could still be similar."""
+        known = components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("head"))
+        member = materialize(places.join(known, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
+        groups = member.groupBy(*keys).agg(F.min("doc_id").alias("a"))
+        pairs = groups.join(groups.toDF("shingle", "m", "j", "other", "b"), "shingle")
+        return member, pairs.where((F.col("head") < F.col("other")) & _possible(percent, "n", "i", "m", "j"))
+
+    # One pair of members first: where it is similar, both components become one and no more pairs are needed.
+    _, pairs = apart()
+    links = links.union(_similar(pairs.select("a", "b").distinct(), members, docs, size, percent))
+    member, pairs = apart()
     pairs = (
-        pairs.join(member.withColumnRenamed("doc_id", "a"), keys)
+        pairs.drop("a", "b").join(member.withColumnRenamed("doc_id", "a"), keys)
         .join(member.toDF("b", "shingle", "m", "j", "other"), ["shingle", "m", "j", "other"])
         .select("a", "b")
     )
     other_heads = likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")).join(with_head, ["a", "b"], "left_anti")
     pairs = pairs.union(other_heads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = first.union(_similar(pairs, members, texts, size, percent)).union(copies)
+    links = links.union(_similar(pairs, members, docs, size, percent))
     found = components(links).withColumnRenamed("id", "doc_id")
     return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
