@@ -8,6 +8,7 @@ serves whole texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,11 @@ def words(text: str | None) -> list[bytes]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``max_bytes`` of ``column`` each; a longer single text stays whole."""
+    """Cut batches to about ``max_bytes`` of ``column`` each; a longer single text stays whole.
+
+    After the last one the process gives back memory that it no longer uses: Spark keeps
+    Python workers for later tasks, and what each of them holds on to would add up.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -43,3 +48,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory of Arrow's pool, and of the C library where it can, to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
