@@ -3,6 +3,7 @@
 Every word is read as its overlapping character groups of three to five bytes,
 with the word's edges as marks.  Each group has an embedding (groups share a
 fixed number of hashed slots), a text is the average of its groups' embeddings,
+with another one for each group that it keeps coming back to,
 and a softmax over that average tells the two labels apart.  Embeddings and
 softmax are trained together.  A misspelling never seen in training still
 shares most groups with the word it stands for.
@@ -30,9 +31,11 @@ BLOCK_BYTES = 1 << 18
 TOXIC_FROM = 0.7
 
 
-def groups(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of all character groups of ``texts``, and how many each text has, in order."""
-    marked = [b" " + b" ".join(w) + b" " if (w := encode(t).translate(WORD_BYTES).split()) else b"" for t in texts]
+def groups(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of all character groups of ``texts`` in order, and how many groups and words each text has."""
+    split = [encode(t).translate(WORD_BYTES).split() for t in texts]
+    marked = [b" " + b" ".join(w) + b" " if w else b"" for w in split]
+    words = np.array([len(w) for w in split], np.int64)
     data = np.frombuffer(b"".join(marked), dtype=np.uint8)
     owner = np.repeat(np.arange(len(texts)), [len(m) for m in marked])
     blank = np.concatenate([[0], np.cumsum(data == 0x20)])
@@ -52,15 +55,39 @@ def groups(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         slots.append((value >> np.uint64(40)).astype(np.int64) % SLOTS)
         owners.append(owner[ok])
     if not slots:
-        return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+        return np.zeros(0, np.int64), np.zeros(len(texts), np.int64), words
     slots, owners = np.concatenate(slots), np.concatenate(owners)
-    return slots[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(texts))
+    return slots[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(texts)), words
+
+
+def _repeated(slots: np.ndarray) -> np.ndarray:
+    """The slots of the embeddings that groups have where a text keeps coming back to them."""
+    return (slots * 0x9E3779B1 + 1) % SLOTS
+
+
+def distinct_groups(texts: list[str | None], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The number of its text and the slot of each distinct group, in order; only ``known`` slots, if given.
+
+    A group that a text holds at least twice, and once in a hundred words, has a second slot.  One chance
+    syllable in a long text then differs from a word that the text uses throughout.
+    """
+    slots, sizes, words = groups(texts)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    if known is not None:
+        keep = known[slots] | known[_repeated(slots)]
+        owner, slots = owner[keep], slots[keep]
+    each, count = np.unique(owner * SLOTS + slots, return_counts=True)
+    owner, slots = each // SLOTS, each % SLOTS
+    often = (count >= 2) & (count * 100 >= words[owner])
+    each = np.unique(np.concatenate([each, owner[often] * SLOTS + _repeated(slots[often])]))
+    owner, slots = each // SLOTS, each % SLOTS
+    return (owner, slots) if known is None else (owner[known[slots]], slots[known[slots]])
 
 
 def bags(texts: list[str | None]) -> list[np.ndarray]:
     """The distinct slots of each text."""
-    slots, sizes = groups(texts)
-    return [np.unique(part) for part in np.split(slots, np.cumsum(sizes)[:-1])]
+    owner, slots = distinct_groups(texts)
+    return np.split(slots, np.searchsorted(owner, np.arange(1, len(texts))))
 
 
 @dataclass(frozen=True)
@@ -78,11 +105,7 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of the toxic label for each text; a text without known groups gets the bias alone."""
-        slots, sizes = groups(texts)
-        keep = self.known[slots]
-        owner = np.repeat(np.arange(len(texts)), sizes)[keep]
-        each = np.unique(owner * SLOTS + slots[keep])
-        owner, slots = each // SLOTS, each % SLOTS
+        owner, slots = distinct_groups(texts, self.known)
         count = np.bincount(owner, minlength=len(texts))
         total = np.bincount(owner, weights=self.weights[slots], minlength=len(texts))
         return 1 / (1 + np.exp(-np.clip(total / (count + self.neutral) + self.bias, -50, 50)))
