@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -117,21 +117,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def find_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, name: str = "found", block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """``docs`` with a struct ``name``: words in the text, ids of benchmark items found, spans of their words.
+Batches = Iterator[pa.RecordBatch]
 
-    ``benchmark`` (item_id, text) is searched for in blocks of at most
-    ``block_bytes``, each in one pass over the documents, so that neither the
-    driver nor a task ever holds more than a block.  A null text has no words,
-    an item without words is never found, and a null item_id reads as ''.
-    Other columns pass through; one already called ``name`` is replaced.
-    """
+
+def _last_search(
+    docs: DataFrame, benchmark: DataFrame, window: int, name: str, block_bytes: int
+) -> tuple[DataFrame, Callable[[Batches], Batches], T.StructType]:
+    """Documents searched for all blocks of the benchmark but the last, the search for that one, and its result's schema."""
     docs = docs.drop(name)
     kept = len(docs.columns)
     schema = T.StructType([*docs.schema.fields, T.StructField(name, FOUND)])
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+    search = None
+    for block in _blocks(benchmark, block_bytes):
+        if search:
+            docs = materialize(docs.mapInArrow(search, schema))
         passages = Passages.of(block, window)
 
         def search(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
@@ -150,8 +149,22 @@ def find_passages(
                 columns = [*batch.columns[:kept], pa.array(rows, _ARROW)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-        docs = (materialize(docs) if number else docs).mapInArrow(search, schema)
-    return docs
+    return docs, search, schema
+
+
+def find_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, name: str = "found", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``docs`` with a struct ``name``: words in the text, ids of benchmark items found, spans of their words.
+
+    ``benchmark`` (item_id, text) is searched for in blocks of at most
+    ``block_bytes``, each in one pass over the documents, so that neither the
+    driver nor a task ever holds more than a block.  A null text has no words,
+    an item without words is never found, and a null item_id reads as ''.
+    Other columns pass through; one already called ``name`` is replaced.
+    """
+    docs, search, schema = _last_search(docs, benchmark, window, name, block_bytes)
+    return docs.mapInArrow(search, schema)
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:
@@ -165,11 +178,12 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with benchmark passages cut out of ``text``; ``n_chars``, if there, follows."""
-    found = find_passages(docs, benchmark, window, "passages found")
+    searched, search, _ = _last_search(docs, benchmark, window, "passages found", BLOCK_BYTES)
     place = {name: i for i, name in enumerate(docs.columns)}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # In the same task as the search, so that no second Python process is needed.
+        for batch in search(batches):
             spans = pc.struct_field(batch.column("passages found"), "spans").to_pylist()
             columns = list(batch.columns[:-1])
             if any(spans):
@@ -182,4 +196,4 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
                     columns[place["n_chars"]] = pa.array(chars, batch.column("n_chars").type)
             yield pa.RecordBatch.from_arrays(columns, list(place))
 
-    return found.mapInArrow(cut, docs.schema)
+    return searched.mapInArrow(cut, docs.schema)

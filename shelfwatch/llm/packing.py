@@ -158,8 +158,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = E
             rows.append((length, taken[length], until, first, times, offset))
             taken[length], offset = until, offset + length * times
         first += sequences
-    slots = docs.sparkSession.createDataFrame(
-        rows, "length long, from_number long, to_number long, first_sequence long, times long, first_offset long")
+    names = ["length", "from_number", "to_number", "first_sequence", "times", "first_offset"]
+    slots = pa.table({name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)})
+    slots = docs.sparkSession.createDataFrame(slots)
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     numbered = pieces.join(starts, ["length", "task"]).withColumn("number", F.col("earlier") + F.col("place"))
