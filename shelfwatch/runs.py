@@ -165,6 +165,18 @@ def catalog_link_suggestions(spark, source, likeness: float = catalog.LIKENESS)
     return catalog.catalog_link_suggestions(t.listings, t.products, likeness)
 
 
+def link_size_conflicts(spark, source) -> DataFrame:
+    """Linked listings whose package weight contradicts that of their catalog product."""
+    t = Tables(spark, source)
+    return catalog.link_size_conflicts(t.listings, t.products)
+
+
+def catalog_duplicate_groups(spark, source, likeness: float = catalog.DUPLICATE_LIKENESS) -> DataFrame:
+    """Catalog products entered several times, and the one of each group to keep."""
+    t = Tables(spark, source)
+    return catalog.catalog_duplicate_groups(t.products, t.listings, likeness)
+
+
 # Brand share -------------------------------------------------------------------
 
 
