@@ -20,7 +20,7 @@ from . import settings
 from .jobs import weekly
 from .operators.broadcast import checked_broadcast
 from .streaming import jobs as streaming
-from .plans import autolinks, brands, catalog, history, novelty, quality, reviews, sales, shoppers, stored, stores
+from .plans import autolinks, brands, catalog, categories, history, novelty, quality, reviews, sales, shoppers, stored, stores
 from .session import materialize, shared_folder
 from .sinks.reports import read_report_csv, write_partitions, write_report_csv
 from .sources.remote import import_table
@@ -177,6 +177,27 @@ def catalog_duplicate_groups(spark, source, likeness: float = catalog.DUPLICATE_
     return catalog.catalog_duplicate_groups(t.products, t.listings, likeness)
 
 
+def predict_listing_categories(spark, source, out_dir=None, relearn: bool = True) -> DataFrame:
+    """A catalog category for every listing, learned from linked ones.
+
+    The model is kept under ``out_dir``.  Without ``relearn`` the newest one there is used as it is, if there is any.
+    """
+    t = Tables(spark, source)
+    folder = _out(spark, out_dir, "listing_categories", source)
+    rows = categories.described(t.listings, t.products)
+    model = None if relearn else categories.newest_model(spark, folder)
+    if model is None:
+        rows = materialize(rows)
+        model = categories.learn(rows)
+        categories.keep(model, categories.predict(model, rows), folder)
+    return categories.predict(model, rows)
+
+
+def listing_category_accuracy(spark, source, out_dir=None) -> DataFrame:
+    """How often the newest model predicts the category of linked listings that it did not learn from."""
+    return categories.accuracy(predict_listing_categories(spark, source, out_dir, relearn=False))
+
+
 # Brand share -------------------------------------------------------------------
 
 
