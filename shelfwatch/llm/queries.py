@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, shared_folder
 from . import (
     decontamination, hard_negatives, licenses, mixing, packing, repeated_bytes, secrets, shingle_join, spot_signatures, token_counts, toxicity, whitening,
 )
@@ -44,10 +44,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, scanned once per distinct content."""
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document; contents that the ledger knows from earlier runs are not scanned again.
+
+    The ledger is a table at the path ``ledger``, by default in the shared folder.  It goes by content, so it serves any folder.
+    """
     docs = _texts(spark, folder)
-    found = secrets.by_document(docs, secrets.scan(docs))
+    found = secrets.by_document(docs, secrets.update_ledger(docs, ledger or f"{shared_folder(spark)}/secret-ledger"))
 
     def joined(findings):
         return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .matches import match_spans
@@ -98,6 +99,26 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ..
         "blob", left.alias("rules"), findings(F.col("text"), rules, F.col("past")).alias("findings"))
 
 
+def stored_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ledger kept at ``path``, or None before the first scan."""
+    try:
+        return spark.read.schema(LEDGER).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def update_ledger(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger at ``path`` hasn't seen of ``docs`` (text), add that to it, and return all of it.
+
+    Each row stands for itself, so a stopped run leaves a right ledger, and two runs at once at worst scan a content twice.
+    """
+    spark = docs.sparkSession
+    scan(docs, stored_ledger(spark, path), rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and ``findings`` of every row of ``docs``, from the ledger's rows of the current rules."""
     current = F.array(*[F.lit(r.key) for r in rules])
@@ -114,7 +135,7 @@ def by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RU
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
-    """The documents with every finding in ``text`` replaced by ``mark``; ``n_chars``, if there, follows.
+    """The documents with every finding in ``text`` replaced by ``mark``; ``n_chars``, if there, follows.  Null texts stay null.
 
     Works on each row where it lies; meant for texts without copies left.
     """

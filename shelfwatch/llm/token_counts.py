@@ -52,6 +52,8 @@ class PieceCounter:
                     found[left << 32 | right] = (rank, self.symbols[piece])
         self.pairs = np.array(sorted(found), np.int64)
         self.pair_rank, self.joined = np.array([found[k] for k in self.pairs.tolist()], np.int64).T
+        beside = {self.symbols[a] << 32 | self.symbols[b] for piece in pieces for a, b in zip(piece, piece[1:])}
+        self.beside = np.array(sorted(beside), np.int64)
         # If a symbol takes part in a better-ranked pair than made it, its word joins one pair a round.
         rank_of = np.full(len(self.symbols), -1)
         rank_of[[self.symbols[p] for p in self.ranks]] = list(self.ranks.values())
@@ -74,9 +76,17 @@ class PieceCounter:
         text = "".join(words)
         symbol = np.fromiter((get(c, other) for c in text), np.int64, len(text))
         weight = np.array(self.weights, np.int64)
-        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         unknown = np.flatnonzero(symbol < 0)
-        np.add.at(out, owner[unknown], [len(text[i].encode("utf-8")) for i in unknown.tolist()])
+        np.add.at(out, word[unknown], [len(text[i].encode("utf-8")) for i in unknown.tolist()])
+        if not len(symbol):
+            return out
+        # Characters that no piece holds side by side never join, so a word falls apart between them.
+        key = symbol[:-1] << 32 | symbol[1:]
+        at = np.minimum(np.searchsorted(self.beside, key), len(self.beside) - 1)
+        apart = (self.beside[at] != key) | (word[:-1] != word[1:])
+        owner = np.concatenate([[0], np.cumsum(apart)])
+        word = word[np.flatnonzero(np.diff(owner, prepend=-1))]
         while len(symbol):
             key = symbol[:-1] << 32 | symbol[1:]
             at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
@@ -88,7 +98,7 @@ class PieceCounter:
             # Words without a pair are done.
             done = best == NONE
             counted = np.flatnonzero(done & (symbol >= 0))
-            np.add.at(out, owner[counted], weight[symbol[counted]])
+            np.add.at(out, word[owner[counted]], weight[symbol[counted]])
             chosen = np.flatnonzero((rank == best) & ~done)
             if not len(chosen):
                 break
@@ -130,7 +140,7 @@ def counter(path: str) -> PieceCounter:
 
 
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole ``text``, counted where it lies."""
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole ``text``, counted where it lies; 0 for a null text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
@@ -29,3 +30,18 @@ def test_every_row_is_counted(spark):
     tokens = len(SentencePieceProcessor(model_file=PATH).encode("héllo"))
     assert rows == [(0, 0, 0), (1, 6, tokens), (1, 6, tokens), (2, 0, 0)]
     assert count_tokens(docs.limit(0), PATH).count() == 0
+
+
+def test_long_texts_without_blanks():
+    """Made-up Chinese, encoded data and one long word: right, and four times the text takes nowhere near 16 times as long."""
+    draw = random.Random(8)
+    encoded = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    library = SentencePieceProcessor(model_file=PATH)
+    for alphabet in ["".join(map(chr, range(0x4E00, 0x5200))), encoded, encoded[26:52]]:
+        seconds = []
+        for length in (10_000, 40_000):
+            text, counter = "".join(draw.choices(alphabet, k=length)), PieceCounter(PATH)
+            begin = time.monotonic()
+            assert counter.count([text]) == [len(library.encode(text))]
+            seconds.append(time.monotonic() - begin)
+        assert seconds[1] < 8 * max(seconds[0], 0.1)
