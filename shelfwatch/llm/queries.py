@@ -8,6 +8,7 @@ from ``tokenizers``, by default the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,14 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """Secrets in every document; contents that the ledger knows from earlier runs are not scanned again.
+    """Secrets in every document, each distinct content scanned once.
 
-    The ledger is a table at the path ``ledger``, by default in the shared folder.  It goes by content, so it serves any folder.
+    With the path of a ``ledger`` kept from earlier runs, contents that it knows are not scanned again; it goes by
+    content, so it serves any folder.  By default a new ledger is begun in the shared folder, and everything is scanned.
     """
     docs = _texts(spark, folder)
-    found = secrets.by_document(docs, secrets.update_ledger(docs, ledger or f"{shared_folder(spark)}/secret-ledger"))
+    path = ledger or f"{shared_folder(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    found = secrets.by_document(docs, secrets.update_ledger(docs, path))
 
     def joined(findings):
         return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))
