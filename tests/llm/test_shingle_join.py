@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwatch.llm.components import components
+from shelfwatch.operators.components import components
 from shelfwatch.llm.shingle_join import drop_near_copies, near_copies, shingles
 
 
