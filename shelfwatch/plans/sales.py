@@ -68,14 +68,10 @@ def daily_fact_reconciliation(
     return joined.select(*keys, "fact_sales", "fact_rows", "line_sales", "line_rows", gap.alias("sales_gap"))
 
 
-def _weekly_receipts(receipt_lines: DataFrame, shoppers: DataFrame | None = None) -> DataFrame:
-    lines = receipt_lines.where(F.col("state").isNotNull()).withColumn(
+def _weekly_receipts(receipt_lines: DataFrame) -> DataFrame:
+    return receipt_lines.where(F.col("state").isNotNull()).withColumn(
         "week_start", week_start("transaction_date_local")
     )
-    if shoppers is not None:
-        known = shoppers.select("customer_key", "gender", "dob").withColumn("known", F.lit(True))
-        lines = lines.join(known, "customer_key", "left")
-    return lines
 
 
 def _receipts_with(flag: str) -> Column:
@@ -98,11 +94,18 @@ def delivery_share_by_state_week(receipt_lines: DataFrame) -> DataFrame:
 
 
 def demographic_coverage_by_state(receipt_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Weekly share of receipts per state with a known shopper of usable gender and birth date."""
+    """Weekly share of receipts per state with a known shopper of usable gender and birth date.
+
+    Lines without a customer key stay out of the join with shoppers, where they would all meet in one task.
+    """
     keys = ["week_start", "state"]
-    per_receipt = _weekly_receipts(receipt_lines, shoppers).groupBy(*keys, "receipt_id").agg(
-        F.max(F.coalesce("known", F.lit(False)).cast("int")).alias("known"),
-        F.max((F.col("known") & demographic_line()).cast("int")).alias("demo"),
+    lines = _weekly_receipts(receipt_lines).select(*keys, "receipt_id", "customer_key")
+    known = shoppers.select("customer_key", F.lit(1).alias("known"), demographic_line().cast("int").alias("demo"))
+    keyed = lines.where(F.col("customer_key").isNotNull()).join(known, "customer_key", "left")
+    anonymous = lines.where(F.col("customer_key").isNull()).withColumns({"known": F.lit(0), "demo": F.lit(0)})
+    per_receipt = keyed.unionByName(anonymous).groupBy(*keys, "receipt_id").agg(
+        F.max(F.coalesce("known", F.lit(0))).alias("known"),
+        F.max(F.coalesce("demo", F.lit(0))).alias("demo"),
     )
     return per_receipt.groupBy(*keys).agg(
         F.count("receipt_id").cast("bigint").alias("receipts"),
