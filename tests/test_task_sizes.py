@@ -1,6 +1,8 @@
 """Reports whose lines could meet in one task, or be copied for each count, deal them out instead."""
 
-from shelfwatch.plans import sales
+from decimal import Decimal
+
+from shelfwatch.plans import brands, sales
 
 from .conftest import d, make, ts
 
@@ -25,3 +27,16 @@ def test_lines_without_a_shopper_stay_out_of_the_join(spark):
         make(spark, "receipt_lines", [{**r, "transaction_date_local": AT} for r in lines]), make(spark, "shoppers", shoppers))
     assert list(map(tuple, out.collect())) == [(d("2025-01-06"), "OR", 4, 2, 1, 0.25)]
     assert "isnull(customer_key" in _plan(out)
+
+
+def test_reach_counts_stores_and_receipts_without_copying_lines(spark):
+    products = [{"insights_product_key": k, "brand": b} for k, b in ((1, "A"), (2, "A"), (3, "B"))]
+    sold = [(1, 10, 1), (1, 10, 2), (1, 11, 1), (2, 10, 1), (2, 10, 1), (2, 10, 3), (None, 12, 1)]
+    lines = [
+        {"receipt_id": r, "store_id": s, "insights_product_key": k, "state": "OR", "exclude_from_insights": 0,
+         "base_price": Decimal("2.0000"), "discount": Decimal("0.5000"), "transaction_date_local": AT}
+        for r, s, k in sold
+    ]
+    out = brands.brand_store_reach(make(spark, "receipt_lines", lines), make(spark, "dim_product", products))
+    assert sorted(map(tuple, out.drop("week_start").collect())) == [("OR", "A", 3, 2, Decimal("9.0000")), ("OR", "B", 1, 1, Decimal("1.5000"))]
+    assert "Expand" not in _plan(out)
