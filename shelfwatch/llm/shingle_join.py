@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, materialize_measured
 from ..operators.components import components
 from .id_filter import maybe_in
 from .text import encode, slices
@@ -128,14 +128,19 @@ def _sketch(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Dat
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n long, digest binary, first array<long>, shape binary")
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, int]:
+    stored, seen = materialize_measured(df, rows=F.count(F.lit(1)))
+    return stored, seen["rows"]
+
+
 def _possible(percent: int, n: str, i: str, m: str, j: str) -> Column:
     """Whether sets of sizes n and m can be similar when the first shingle they share stands at places i and j."""
     shared = F.least(F.col(n) - F.col(i), F.col(m) - F.col(j))
     return shared * (100 + percent) >= (F.col(n) + F.col(m)) * percent
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar.
+def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, int]:
+    """Those of ``pairs`` (a, b) whose whole sets are similar, and how many they are.
 
     Sets differ in at least as many shingles as their numbers per bin do, which rules out
     most pairs before any text is moved; then only texts of the pairs left are moved.
@@ -159,11 +164,13 @@ def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int,
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep))], ["a", "b"])
 
     own, other = (sketches.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("shape").alias(f"shape_{c}")) for c in "ab")
-    close = materialize(pairs.join(own, "a").join(other, "b").mapInArrow(fit, "a long, b long").distinct())
+    close, found = _counted(pairs.join(own, "a").join(other, "b").mapInArrow(fit, "a long, b long").distinct())
+    if not found:
+        return close, 0
     wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = docs.where(maybe_in(wanted, "doc_id")).dropDuplicates(["doc_id"])
     own, other = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return materialize(close.join(own, "a").join(other, "b").mapInArrow(compare, "a long, b long"))
+    return _counted(close.join(own, "a").join(other, "b").mapInArrow(compare, "a long, b long"))
 
 
 def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> DataFrame:
@@ -190,26 +197,28 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> Da
     # Each member against one head: that of its first shared shingle.
     likely = shared.where((F.col("doc_id") != F.col("top")) & _possible(percent, "n", "i", "m", "j"))
     with_head = likely.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("top", F.struct("i", "shingle")).alias("b"))
-    first = _similar(with_head, members, docs, size, percent)
+    first, _ = _similar(with_head, members, docs, size, percent)
 
     # The rest as groups: same shingle, size, place and component so far, whose smallest member is their head.
     # Buckets of two hold no other pair than a member and its head.
     keys = ["shingle", "n", "i", "head"]
     places = shared.where("size > 2").select("shingle", "doc_id", "n", "i")
-    links = first.union(copies)
+    known = components(first.union(copies))
 
     def apart() -> tuple[DataFrame, DataFrame]:
         """The members of each group, and pairs of groups from different components that could still be similar."""
-        known = components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("head"))
-        member = materialize(places.join(known, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
+        heads = known.select(F.col("id").alias("doc_id"), F.col("component").alias("head"))
+        member = materialize(places.join(heads, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
         groups = member.groupBy(*keys).agg(F.min("doc_id").alias("a"))
         pairs = groups.join(groups.toDF("shingle", "m", "j", "other", "b"), "shingle")
         return member, pairs.where((F.col("head") < F.col("other")) & _possible(percent, "n", "i", "m", "j"))
 
     # One pair of members first: where it is similar, both components become one and no more pairs are needed.
-    _, pairs = apart()
-    links = links.union(_similar(pairs.select("a", "b").distinct(), members, docs, size, percent))
     member, pairs = apart()
+    links, found = _similar(pairs.select("a", "b").distinct(), members, docs, size, percent)
+    if found:
+        known = components(links, known)
+        member, pairs = apart()
     pairs = (
         pairs.drop("a", "b").join(member.withColumnRenamed("doc_id", "a"), keys)
         .join(member.toDF("b", "shingle", "m", "j", "other"), ["shingle", "m", "j", "other"])
@@ -217,9 +226,10 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> Da
     )
     other_heads = likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")).join(with_head, ["a", "b"], "left_anti")
     pairs = pairs.union(other_heads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_similar(pairs, members, docs, size, percent))
-    found = components(links).withColumnRenamed("id", "doc_id")
-    return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
+    links, found = _similar(pairs, members, docs, size, percent)
+    if found:
+        known = components(links, known)
+    return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -232,9 +242,9 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE)
     found = near_copies(docs, percent, size)
     copies = found.where("component_id != doc_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti").select(*columns)
-    repeated = materialize(found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated, several = _counted(found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     # Where every doc_id is unique, as it mostly is, the texts need not move again.
-    if repeated.isEmpty():
+    if not several:
         return kept
     return kept.join(repeated, "doc_id", "left_anti").select(*columns).unionByName(
         kept.join(repeated, "doc_id", "left_semi").select(*columns).dropDuplicates(["doc_id", "text"]))

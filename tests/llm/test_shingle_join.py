@@ -99,3 +99,22 @@ def test_components_of_chains_and_stars(spark):
     found = components(spark.createDataFrame(links, "a long, b long"))
     assert {r.id: r.component for r in found.collect()} == {**{i: 0 for i in range(1, 41)}, **{200 + i: 100 for i in range(30)}, 300: 299}
     assert found.where(F.col("component") >= F.col("id")).count() == 0
+
+
+def test_links_join_known_components(spark):
+    known = components(spark.createDataFrame([(1, 2), (2, 3), (10, 11), (20, 21)], "a long, b long"))
+    found = components(spark.createDataFrame([(3, 11), (30, 31), (5, 5)], "a long, b long"), known)
+    assert {r.id: r.component for r in found.collect()} == {2: 1, 3: 1, 10: 1, 11: 1, 21: 20, 31: 30}
+    assert components(found.limit(0).toDF("a", "b")).count() == 0
+
+
+def test_few_queries_for_the_driver_to_plan(spark):
+    """Every query leaves plans, shuffles and threads behind in the driver's memory."""
+    docs = spark.createDataFrame(edited_copies(), "doc_id long, text string").repartition(5)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("near copies", "")
+    try:
+        drop_near_copies(docs).collect()
+        assert len(tracker.getJobIdsForGroup("near copies")) < 120
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
