@@ -22,6 +22,8 @@ WINDOW_DAYS = 28
 # Baskets of more brands than this have their pairs made by a join instead of in one row.
 WIDE_BASKET = 64
 WIDE_PARTS = 32
+# Lines of a period for each task that sums up shoppers: more lines make more tasks, not larger ones.
+LINES_PER_TASK = 100_000
 
 
 def brand_lines(receipt_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -107,13 +109,15 @@ def brand_switching(
     period without purchases.  Each shopper counts once in each market they bought in.
     """
     current, prior = Period(days_before(as_of, days), as_of), Period(days_before(as_of, 2 * days), days_before(as_of, days))
-    lines = known_shoppers(receipt_lines.where(current.union(prior).contains("transaction_date_local")), shoppers)
-    lines = brand_lines(lines, dim_product).where(F.col("category").isNotNull())
+    recent = receipt_lines.where(current.union(prior).contains("transaction_date_local"))
+    lines = brand_lines(known_shoppers(recent, shoppers), dim_product).where(F.col("category").isNotNull())
     shopper = ["state", "category", "customer_key"]
-    is_current = current.contains("transaction_date_local")
-    spent = F.coalesce(net_amount(), F.lit(0))
-    per_brand = lines.groupBy(*shopper, "brand").agg(
-        F.sum(F.when(is_current, spent)).alias("current"), F.sum(F.when(~is_current, spent)).alias("prior"))
+    spent = lines.select(
+        *shopper, "brand", current.contains("transaction_date_local").alias("is_current"), F.coalesce(net_amount(), F.lit(0)).alias("spent"))
+    # Dealt out once by shopper, lines need no other shuffle for the sums by brand and the choice among them.
+    spent = spent.repartition(1 + recent.count() // LINES_PER_TASK, *shopper)
+    per_brand = spent.groupBy(*shopper, "brand").agg(
+        F.sum(F.when(F.col("is_current"), F.col("spent"))).alias("current"), F.sum(F.when(~F.col("is_current"), F.col("spent"))).alias("prior"))
 
     def main_brand(period: str):
         return F.min(F.when(F.col(period).isNotNull(), F.struct((-F.col(period)).alias("spent"), "brand")))["brand"]

@@ -1,8 +1,9 @@
 """Reports whose lines could meet in one task, or be copied for each count, deal them out instead."""
 
+import re
 from decimal import Decimal
 
-from shelfwatch.plans import brands, sales
+from shelfwatch.plans import brands, sales, shoppers
 
 from .conftest import d, make, ts
 
@@ -40,3 +41,18 @@ def test_reach_counts_stores_and_receipts_without_copying_lines(spark):
     out = brands.brand_store_reach(make(spark, "receipt_lines", lines), make(spark, "dim_product", products))
     assert sorted(map(tuple, out.drop("week_start").collect())) == [("OR", "A", 3, 2, Decimal("9.0000")), ("OR", "B", 1, 1, Decimal("1.5000"))]
     assert "Expand" not in _plan(out)
+
+
+def test_more_lines_of_shoppers_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shoppers, "LINES_PER_TASK", 2)
+    lines = [
+        {"receipt_id": i, "customer_key": i, "insights_product_key": 1, "state": "OR", "exclude_from_insights": 0,
+         "base_price": Decimal("2.0000"), "discount": Decimal("0.5000"), "transaction_date_local": AT}
+        for i in range(60)
+    ]
+    products = make(spark, "dim_product", [{"insights_product_key": 1, "category": "Flower", "brand": "A"}])
+    known = make(spark, "shoppers", [{"customer_key": i} for i in range(60)])
+    out = shoppers.brand_switching(make(spark, "receipt_lines", lines), products, known, d("2025-01-13"))
+    assert list(map(tuple, out.collect())) == [("OR", "Flower", None, "A", 60)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(state#\d+, category#\d+, customer_key#\w+, (\d+)\)", plan)[0] == "31"
