@@ -115,7 +115,7 @@ def brand_switching(
     spent = lines.select(
         *shopper, "brand", current.contains("transaction_date_local").alias("is_current"), F.coalesce(net_amount(), F.lit(0)).alias("spent"))
     # Dealt out once by shopper, lines need no other shuffle for the sums by brand and the choice among them.
-    spent = spent.repartition(1 + recent.count() // LINES_PER_TASK, *shopper)
+    spent = spent.repartition(max(2, 1 + recent.count() // LINES_PER_TASK), *shopper)
     per_brand = spent.groupBy(*shopper, "brand").agg(
         F.sum(F.when(F.col("is_current"), F.col("spent"))).alias("current"), F.sum(F.when(~F.col("is_current"), F.col("spent"))).alias("prior"))
 
