@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, materialize_measured
+from ..operators.broadcast import merged
 from ..operators.components import components
 from .id_filter import maybe_in
 from .text import encode, slices
@@ -164,7 +165,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int,
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep))], ["a", "b"])
 
     own, other = (sketches.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("shape").alias(f"shape_{c}")) for c in "ab")
-    close, found = _counted(pairs.join(own, "a").join(other, "b").mapInArrow(fit, "a long, b long").distinct())
+    close, found = _counted(merged(merged(pairs, own, "a"), other, "b").mapInArrow(fit, "a long, b long").distinct())
     if not found:
         return close, 0
     wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -185,13 +186,13 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> Da
     sketches = materialize(_sketch(docs, shingle_counts(docs, size), size, percent))
     filled = sketches.where("n > 0 and doc_id is not null")
     heads = filled.groupBy("digest").agg(F.min("doc_id").alias("head"))
-    copies = filled.select("doc_id", "digest").join(heads, "digest").where("doc_id != head").select(
+    copies = merged(filled.select("doc_id", "digest"), heads, "digest").where("doc_id != head").select(
         F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    members = filled.join(heads.select(F.col("head").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+    members = materialize(merged(filled, heads.select(F.col("head").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").drop("digest"))
     places = members.select("doc_id", "n", F.posexplode("first").alias("i", "shingle")).repartition("shingle")
     buckets = places.groupBy("shingle").agg(F.min(F.struct("i", "doc_id", "n")).alias("top"), F.count(F.lit(1)).alias("size"))
     shared = materialize(
-        places.join(buckets.where("size > 1"), "shingle").select(
+        merged(places, buckets.where("size > 1"), "shingle").select(
             "shingle", "doc_id", "n", "i", "size", F.col("top.doc_id").alias("top"), F.col("top.n").alias("m"), F.col("top.i").alias("j")))
 
     # Each member against one head: that of its first shared shingle.
@@ -208,9 +209,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> Da
     def apart() -> tuple[DataFrame, DataFrame]:
         """The members of each group, and pairs of groups from different components that could still be similar."""
         heads = known.select(F.col("id").alias("doc_id"), F.col("component").alias("head"))
-        member = materialize(places.join(heads, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
+        member = materialize(merged(places, heads, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
         groups = member.groupBy(*keys).agg(F.min("doc_id").alias("a"))
-        pairs = groups.join(groups.toDF("shingle", "m", "j", "other", "b"), "shingle")
+        pairs = merged(groups, groups.toDF("shingle", "m", "j", "other", "b"), "shingle")
         return member, pairs.where((F.col("head") < F.col("other")) & _possible(percent, "n", "i", "m", "j"))
 
     # One pair of members first: where it is similar, both components become one and no more pairs are needed.
@@ -219,17 +220,14 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SIZE) -> Da
     if found:
         known = components(links, known)
         member, pairs = apart()
-    pairs = (
-        pairs.drop("a", "b").join(member.withColumnRenamed("doc_id", "a"), keys)
-        .join(member.toDF("b", "shingle", "m", "j", "other"), ["shingle", "m", "j", "other"])
-        .select("a", "b")
-    )
-    other_heads = likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")).join(with_head, ["a", "b"], "left_anti")
+    pairs = merged(pairs.drop("a", "b"), member.withColumnRenamed("doc_id", "a"), keys)
+    pairs = merged(pairs, member.toDF("b", "shingle", "m", "j", "other"), ["shingle", "m", "j", "other"]).select("a", "b")
+    other_heads = merged(likely.where("size = 2").select(F.col("doc_id").alias("a"), F.col("top").alias("b")), with_head, ["a", "b"], "left_anti")
     pairs = pairs.union(other_heads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links, found = _similar(pairs, members, docs, size, percent)
     if found:
         known = components(links, known)
-    return sketches.select("doc_id", F.col("n").alias("n_shingles")).join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    return merged(sketches.select("doc_id", F.col("n").alias("n_shingles")), known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

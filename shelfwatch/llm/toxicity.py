@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import WORD_BYTES, encode, slices
+from .text import WORD_BYTES, encode, release_memory, slices
 
 GROUP_SIZES = (3, 4, 5)
 SLOTS = 1 << 18
@@ -199,9 +199,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> ToxicityMo
         .join(F.broadcast(chosen), "doc_id")
         .select("toxic", "text")
         .mapInArrow(_with_bags, "toxic int, bag binary")
-        .collect()
+        .toArrow()
     )
-    return train([np.frombuffer(r.bag, np.int32) for r in rows], [r.toxic for r in rows])
+    toxic, found = rows.column("toxic").to_pylist(), [np.frombuffer(bag.as_buffer(), np.int32) for bag in rows.column("bag")]
+    del rows
+    model = train(found, toxic)
+    del found
+    release_memory()
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

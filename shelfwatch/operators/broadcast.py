@@ -69,3 +69,13 @@ def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     if limit >= 0 and measured_bytes(stored) <= limit:
         return F.broadcast(stored)
     return stored
+
+
+def merged(df: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``df.join(other, on, how)`` by sorting both sides, for narrow sides whose sizes Spark can't tell beforehand.
+
+    Both are shuffled anyway before their sizes are known.  A broadcast after that spares
+    only a sort, and takes one more job and a hash table in the driver's memory; where one
+    query follows another many times, these add up.
+    """
+    return df.join(other.hint("merge"), on, how)

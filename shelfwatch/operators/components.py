@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize_measured
+from .broadcast import merged
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
@@ -30,8 +31,8 @@ def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = merged(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = merged(large, least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges, state = _stored(small.union(least))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -118,3 +118,15 @@ def test_few_queries_for_the_driver_to_plan(spark):
         assert len(tracker.getJobIdsForGroup("near copies")) < 120
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_members_are_found_once_and_narrow_sides_not_broadcast(spark):
+    """Each of either would take more jobs, whose traces add up in the driver's memory."""
+    docs = spark.createDataFrame(edited_copies(), "doc_id long, text string").repartition(5)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("members of near copies", "")
+    try:
+        near_copies(docs).collect()
+        assert len(tracker.getJobIdsForGroup("members of near copies")) < 72
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

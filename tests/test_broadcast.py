@@ -3,7 +3,7 @@
 import pytest
 
 from shelfwatch import runs
-from shelfwatch.operators.broadcast import checked_broadcast, measured_bytes, parse_bytes
+from shelfwatch.operators.broadcast import checked_broadcast, measured_bytes, merged, parse_bytes
 from shelfwatch.plans import brands
 from shelfwatch.sources.tables import Tables
 
@@ -59,3 +59,12 @@ def test_gained_and_lost_stores_agree_with_and_without_the_measured_side(spark):
     assert sorted(measured_gained.collect()) == sorted(lazy_gained.collect())
     assert sorted(measured_lost.collect()) == sorted(lazy_lost.collect())
     assert lazy_gained.count() > 0 and lazy_lost.count() > 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_merged_sides_are_joined_without_a_broadcast(spark, how):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, x string")
+    other = spark.createDataFrame([(1,), (3,), (None,)], "k long")
+    got, plain = merged(df, other, "k", how), df.join(other, "k", how)
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
